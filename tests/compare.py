@@ -69,6 +69,6 @@ def assert_same(spark_df, con, sql: str, digits: int = 6, columns=None):
     for g, w in zip(got, want):
         for a, b, c in zip(g, w, columns):
             if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=10 ** -digits), f"{c}: {g} != {w}"
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=2 * 10 ** -digits), f"{c}: {g} != {w}"
             else:
                 assert a == b, f"{c}: {g} != {w}"

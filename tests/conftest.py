@@ -18,10 +18,10 @@ def scale_dir(sf: str) -> str:
 def spark(tmp_path_factory):
     from tillsight.session import local_session
 
-    s = local_session(cores=4, shuffle_partitions=4, app="tillsight-tests")
+    shared = str(tmp_path_factory.mktemp("shared"))
+    s = local_session(cores=4, shuffle_partitions=4, app="tillsight-tests", conf={"spark.checkpoint.dir": shared})
     if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        s.sparkContext.setCheckpointDir(shared + "/checkpoints")
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

@@ -25,8 +25,9 @@ def pct_change(current: Column | str, previous: Column | str) -> Column:
 
 
 def round_half_even(c: Column | str, scale: int = 2) -> Column:
-    """Round half to even on the value's decimal form."""
-    return F.bround(_col(c), scale)
+    """Round a double half to even on its binary value, as rint(x * 10^scale) / 10^scale."""
+    factor = 10**scale
+    return F.rint(_col(c).cast("double") * factor) / factor
 
 
 def amount_band(c: Column | str) -> Column:

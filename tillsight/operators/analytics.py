@@ -168,9 +168,9 @@ def segment_comparison(features: DataFrame, snapshot: DataFrame) -> DataFrame:
         F.percentile("total_spent", 0.5).alias("median_spend"),
         F.percentile("total_spent", 0.25).alias("spend_p25"),
         F.percentile("total_spent", 0.75).alias("spend_p75"),
-        F.bround(F.avg("avg_transaction_amount"), 2).alias("mean_ticket"),
-        F.bround(F.avg("transaction_count"), 2).alias("mean_count"),
-        F.bround(F.avg("recency_days"), 2).alias("mean_recency"),
+        (F.rint(F.avg("avg_transaction_amount") * 100) / 100).alias("mean_ticket"),
+        (F.rint(F.avg("transaction_count") * 100) / 100).alias("mean_count"),
+        (F.rint(F.avg("recency_days") * 100) / 100).alias("mean_recency"),
         F.sum("total_spent").alias("total_spend"),
         F.sum("transaction_count").alias("total_transactions"),
         F.count(F.lit(1)).alias("customers"),

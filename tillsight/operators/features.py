@@ -15,18 +15,14 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import calendar_season
 
 
-def round_ratio_half_even(num: Column, den: Column) -> Column:
-    """num / den rounded half to even, exactly, for integral num and positive den (both long)."""
-    q = F.floor(num / den).cast("long")
-    r = num - q * den
-    twice = r * 2
-    return F.when(twice > den, q + 1).when((twice == den) & (F.pmod(q, F.lit(2)) == 1), q + 1).otherwise(q)
+def round_cents(x: Column) -> Column:
+    """Round a double to cents, halves to even on its binary value: rint(x * 100) / 100."""
+    return F.rint(x * 100) / 100
 
 
 def _money_mean_2dp(total: Column, n: Column) -> Column:
-    """Mean of money amounts, rounded half to even at 2 decimals exactly (via cents)."""
-    cents = (total * 100).cast("long")
-    return (round_ratio_half_even(cents, n) / F.lit(100.0)).cast("double")
+    """Mean of money amounts as a double, rounded to cents (halves to even)."""
+    return round_cents(total.cast("double") / n)
 
 
 def _spend_aggregates(tx: DataFrame, with_merchants: bool = True) -> list[Column]:
@@ -72,7 +68,7 @@ def customer_features(tx: DataFrame, as_of: dt.date) -> DataFrame:
         {
             "total_spent": F.col("_total").cast("double"),
             "avg_transaction_amount": _money_mean_2dp(F.col("_total"), F.col("transaction_count")),
-            "spending_std": F.bround(F.col("_std"), 2),
+            "spending_std": round_cents(F.col("_std")),
         }
     ).withColumns(_tenure_columns(as_of, "months_floor_one"))
     return out.select(

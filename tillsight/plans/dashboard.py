@@ -421,12 +421,12 @@ def seasonal_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean amount scaled by its month factor, rounded to cents."""
     tx = clean_tx(spark, data_dir)
     factor = F.element_at(F.array(*[F.lit(f) for f in MONTH_FACTORS]), F.month("transaction_date"))
-    return tx.select("transaction_id", "transaction_date", "amount", F.round(F.col("amount").cast("double") * factor, 2).alias("adjusted_amount"))
+    return tx.select("transaction_id", "transaction_date", "amount", (F.rint(F.col("amount").cast("double") * factor * 100) / 100).alias("adjusted_amount"))
 
 
 SEASONAL_UPLIFT_SQL = CTE + """
 SELECT transaction_id, transaction_date, amount,
-       round(amount::DOUBLE * [0.8, 0.9, 1.0, 1.1, 1.0, 1.2, 1.3, 1.2, 1.0, 1.1, 1.2, 1.3][month(transaction_date)], 2) AS adjusted_amount
+       round_even(amount::DOUBLE * [0.8, 0.9, 1.0, 1.1, 1.0, 1.2, 1.3, 1.2, 1.0, 1.1, 1.2, 1.3][month(transaction_date)] * 100, 0) / 100 AS adjusted_amount
 FROM clean_tx
 """
 

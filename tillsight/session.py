@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tillsight") -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tillsight", conf: dict[str, str] | None = None
+) -> SparkSession:
     """A local session with the settings the jobs assume.
 
     UTC session time zone (all time stamps are UTC), adaptive execution with
@@ -16,7 +18,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     and no web UI.  On a cluster, build the session the usual way and set the
     same options; nothing here is required beyond ``spark.sql.session.timeZone``.
     """
-    return (
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -27,8 +29,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
