@@ -43,26 +43,55 @@ def _throttle_rows(pdf: pd.DataFrame, last_emit, suppressed: int, interval: floa
     return out, last_emit, suppressed
 
 
+BURST_SCHEMA = (
+    "alert_id long, component string, title string, raised_at timestamp, severity string, message string, "
+    "local_n long, burst long, is_first boolean, trailing long"
+)
+
+
 def _burst_kernel(interval: float):
+    """Throttle one burst from scratch; report each sent alert's local count and the burst's trailing suppressed count."""
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["raised_at", "alert_id"], kind="stable")
-        rows, _, _ = _throttle_rows(pdf, None, 0, interval)
-        return pd.DataFrame(rows, columns=["alert_id", "component", "title", "raised_at", "severity", "message", "occurrences"])
+        rows, _, trailing = _throttle_rows(pdf.assign(message=""), None, 0, interval)
+        base = dict(zip(pdf["alert_id"], pdf["message"]))
+        burst = int(pdf["_burst"].iloc[0])
+        out = [
+            (a, c, t, ts, sev, base[a], n, burst, i == 0, trailing)
+            for i, (a, c, t, ts, sev, _, n) in enumerate(rows)
+        ]
+        return pd.DataFrame(out, columns=["alert_id", "component", "title", "raised_at", "severity", "message", "local_n", "burst", "is_first", "trailing"])
 
     return run
 
 
 def throttle_alerts(alerts: DataFrame, interval: int = THROTTLE_SECONDS) -> DataFrame:
-    """Batch throttle: per (component, title), drop alerts under ``interval`` s after the last sent one."""
+    """Batch throttle: per (component, title), drop alerts under ``interval`` s after the last sent one.
+
+    Alerts are cut into bursts at gaps of at least ``interval``; the first
+    alert of a burst is always sent.  Each burst is throttled on its own;
+    the alerts suppressed at the end of a burst are then carried into the
+    count of the next burst's first alert (a lag over one row per burst).
+    """
     key = ["component", "title"]
     w = Window.partitionBy(*key).orderBy("raised_at", "alert_id")
-    gap = F.unix_micros("raised_at") - F.lag(F.unix_micros("raised_at")).over(w)
+    ts = F.col("raised_at").cast("timestamp")
+    gap = F.unix_micros(ts) - F.lag(F.unix_micros(ts)).over(w)
     starts = F.when(gap.isNull() | (gap >= interval * 1_000_000), 1).otherwise(0)
-    bursts = alerts.select(
-        "alert_id", "component", "title", F.col("raised_at").cast("timestamp").alias("raised_at"), "severity", "message"
-    ).withColumn("_start", starts)
+    bursts = alerts.select("alert_id", "component", "title", ts.alias("raised_at"), "severity", "message").withColumn("_start", starts)
     bursts = bursts.withColumn("_burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_start")
-    return bursts.groupBy(*key, "_burst").applyInPandas(_burst_kernel(float(interval)), THROTTLE_SCHEMA)
+    sent = bursts.groupBy(*key, "_burst").applyInPandas(_burst_kernel(float(interval)), BURST_SCHEMA)
+    carry = (
+        sent.select(*key, "burst", "trailing")
+        .dropDuplicates([*key, "burst"])
+        .withColumn("carry", F.coalesce(F.lag("trailing").over(Window.partitionBy(*key).orderBy("burst")), F.lit(0)))
+        .select(*key, "burst", "carry")
+    )
+    j = sent.join(carry, [*key, "burst"])
+    n = F.col("local_n") + F.when(F.col("is_first"), F.col("carry")).otherwise(0)
+    message = F.when(n > 1, F.concat(F.col("message"), F.lit(" (Occurred "), n.cast("string"), F.lit(" times)"))).otherwise(F.col("message"))
+    return j.select("alert_id", *key, "raised_at", "severity", message.alias("message"), n.alias("occurrences"))
 
 
 def _throttle_state_fn(interval: float):
