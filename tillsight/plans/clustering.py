@@ -108,3 +108,39 @@ def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "cluster-report")
     report.coalesce(1).write.json(out)
     return spark.read.schema(report.schema).json(out)
+
+
+def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density clusters of customers on standardised features (eps 0.5, five neighbours, noise -1)."""
+    from tillsight.operators.density import dbscan
+
+    pts, cols = _points(spark, data_dir)
+    return dbscan(pts, cols, 0.5, 5)
+
+
+def hierarchical_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ward clustering of customers into five clusters (through weighted micro-clusters)."""
+    from tillsight.operators.agglomerative import ward_clusters
+
+    pts, cols = _points(spark, data_dir)
+    return ward_clusters(pts, cols, 5)
+
+
+def spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spectral clustering of customers into five clusters on a Gaussian nearest-neighbour graph."""
+    from tillsight.operators.agglomerative import spectral_clusters as spectral
+
+    pts, cols = _points(spark, data_dir)
+    return spectral(pts, cols, 5)
+
+
+def consensus_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement clustering of k-means (5), Ward (5) and spectral (5) labellings into five clusters."""
+    from tillsight.operators.agglomerative import consensus_clusters as consensus
+    from tillsight.operators.agglomerative import spectral_clusters as spectral
+    from tillsight.operators.agglomerative import ward_clusters
+
+    pts, cols = _points(spark, data_dir)
+    centres, _ = CL.multi_kmeans(pts, cols, [5], starts=10)[5]
+    km = pts.select("customer_id", CL.nearest_centre(centres, cols).alias("cluster"))
+    return consensus([km, ward_clusters(pts, cols, 5), spectral(pts, cols, 5)], 5)

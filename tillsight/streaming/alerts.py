@@ -50,23 +50,24 @@ BURST_SCHEMA = (
 
 
 def _burst_kernel(interval: float):
-    """Throttle one burst from scratch; report each sent alert's local count and the burst's trailing suppressed count."""
+    """Throttle every burst of the group from scratch; report each sent alert's local count and
+    its burst's trailing suppressed count."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["raised_at", "alert_id"], kind="stable")
-        rows, _, trailing = _throttle_rows(pdf.assign(message=""), None, 0, interval)
-        base = dict(zip(pdf["alert_id"], pdf["message"]))
-        burst = int(pdf["_burst"].iloc[0])
-        out = [
-            (a, c, t, ts, sev, base[a], n, burst, i == 0, trailing)
-            for i, (a, c, t, ts, sev, _, n) in enumerate(rows)
-        ]
-        return pd.DataFrame(out, columns=["alert_id", "component", "title", "raised_at", "severity", "message", "local_n", "burst", "is_first", "trailing"])
+        pdf = pdf.sort_values(["_burst", "raised_at", "alert_id"], kind="stable")
+        out = []
+        for burst, part in pdf.groupby("_burst", sort=True):
+            rows, _, trailing = _throttle_rows(part, None, 0, interval)
+            out += [(a, c, t, ts, sev, msg, n, int(burst), i == 0, trailing) for i, (a, c, t, ts, sev, msg, n) in enumerate(rows)]
+        frame = pd.DataFrame(out, columns=["alert_id", "component", "title", "raised_at", "severity", "message", "local_n", "burst", "is_first", "trailing"])
+        # The kernel's message carries the local suffix; the caller rebuilds it with the carried count.
+        frame["message"] = frame["alert_id"].map(dict(zip(pdf["alert_id"], pdf["message"])))
+        return frame
 
     return run
 
 
-def throttle_alerts(alerts: DataFrame, interval: int = THROTTLE_SECONDS) -> DataFrame:
+def throttle_alerts(alerts: DataFrame, interval: int = THROTTLE_SECONDS, bursts_per_group: int = 512) -> DataFrame:
     """Batch throttle: per (component, title), drop alerts under ``interval`` s after the last sent one.
 
     Alerts are cut into bursts at gaps of at least ``interval``; the first
@@ -81,7 +82,9 @@ def throttle_alerts(alerts: DataFrame, interval: int = THROTTLE_SECONDS) -> Data
     starts = F.when(gap.isNull() | (gap >= interval * 1_000_000), 1).otherwise(0)
     bursts = alerts.select("alert_id", "component", "title", ts.alias("raised_at"), "severity", "message").withColumn("_start", starts)
     bursts = bursts.withColumn("_burst", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_start")
-    sent = bursts.groupBy(*key, "_burst").applyInPandas(_burst_kernel(float(interval)), BURST_SCHEMA)
+    # Whole bursts are independent, so up to ``bursts_per_group`` of them share one pandas call.
+    group = F.floor(F.col("_burst") / bursts_per_group)
+    sent = bursts.groupBy(*key, group.alias("_group")).applyInPandas(_burst_kernel(float(interval)), BURST_SCHEMA)
     carry = (
         sent.select(*key, "burst", "trailing")
         .dropDuplicates([*key, "burst"])
