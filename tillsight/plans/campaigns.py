@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillsight.operators import campaigns as K
 from tillsight.operators import channels as CH
 from tillsight.operators.features import customer_features
-from tillsight.plans.common import AS_OF, campaign_log, clean_cust, clean_tx, snapshot
+from tillsight.plans.common import AS_OF, all_ctes, campaign_log, clean_cust, clean_tx, snapshot
 from tillsight.schemas import MONEY
 from tillsight.session import run_dir, store_dir
 from tillsight.sources.store import replace_table
@@ -291,3 +291,111 @@ def multi_channel_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     CH.portfolio_roi(staged).write.parquet(f"{out}/roi")
     replace_table(staged, store_dir(spark, "multi_channel") + "/plan")
     return staged.drop("min_purchase")
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the rule-based campaign results (DuckDB).
+
+RULES_CTE = all_ctes() + """,
+cf AS (SELECT f.*, c.first_name FROM feats f JOIN clean_cust c ON f.customer_id = c.customer_id),
+rules AS (
+  SELECT * FROM (VALUES
+    ('loyalty_reward', 15, 100, 30, 0.9, 'Exclusive VIP discount for ', ' customer!'),
+    ('win_back', 25, 50, 60, 0.7, 'Welcome back ', ' customer! Special comeback offer.'),
+    ('cross_sell', 20, 75, 45, 0.6, 'Discover new categories with ', ' customer discount!'),
+    ('seasonal_promotion', 10, 60, 30, 0.5, 'Seasonal savings for ', ' customer!')
+  ) AS r(campaign_type, discount_pct, min_purchase, validity_days, base, pre, post)
+),
+elig AS (
+  SELECT cf.*, r.*, coalesce(CASE r.campaign_type
+      WHEN 'loyalty_reward' THEN total_spent >= 1000 AND transaction_count >= 10 AND recency_days <= 30
+      WHEN 'win_back' THEN total_spent >= 500 AND recency_days >= 90
+      WHEN 'cross_sell' THEN unique_merchants >= 2 AND avg_transaction_amount >= 50
+      ELSE true END, false) AS eligible,
+    CAST(r.min_purchase * r.discount_pct / 100.0 AS DECIMAL(18,2)) AS discount_amount,
+    least(r.base * CASE WHEN total_spent > 2000 THEN 1.2 WHEN total_spent > 1000 THEN 1.1 ELSE 1.0 END
+                  * CASE WHEN recency_days < 30 THEN 1.1 ELSE 1.0 END, 1.0) AS priority_score
+  FROM cf CROSS JOIN rules r
+),
+bulk AS (
+  SELECT campaign_type || '_' || customer_id || '_20250101' AS campaign_id, customer_id, campaign_type,
+         pre || coalesce(first_name, 'Valued') || post AS offer_description, discount_pct, min_purchase, validity_days,
+         discount_amount, priority_score, 'active' AS status, DATE '2025-01-01' AS created_date, total_spent, recency_days
+  FROM elig WHERE eligible
+),
+segc AS (
+  SELECT b.*, s.segment_name AS target_segment, s.segment_name || '_' || b.campaign_type AS campaign_name
+  FROM bulk b JOIN segment_snapshot s ON b.customer_id = s.customer_id
+)"""
+
+CAMPAIGN_ELIGIBILITY_SQL = RULES_CTE + "\nSELECT customer_id, campaign_type, eligible, discount_amount FROM elig"
+CAMPAIGN_PRIORITY_SQL = RULES_CTE + "\nSELECT customer_id, campaign_type, priority_score FROM elig WHERE eligible"
+BULK_CAMPAIGNS_SQL = RULES_CTE + """
+SELECT campaign_id, customer_id, campaign_type, offer_description, discount_pct, min_purchase, validity_days,
+       discount_amount, priority_score, status, created_date FROM bulk"""
+SEGMENT_CAMPAIGNS_SQL = RULES_CTE + """
+SELECT campaign_id, customer_id, campaign_type, discount_pct, min_purchase, discount_amount, priority_score, target_segment, campaign_name FROM segc"""
+OPTIMIZE_PORTFOLIO_SQL = RULES_CTE + """
+, scored AS (
+  SELECT campaign_id, customer_id, campaign_type, discount_pct * priority_score AS expected_roi,
+         CAST(min_purchase * discount_pct / 100.0 AS DECIMAL(18,4)) AS campaign_cost FROM segc
+)
+SELECT * FROM (
+  SELECT *, CAST(sum(campaign_cost) OVER (ORDER BY expected_roi DESC, campaign_id ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,4)) AS cumulative_cost
+  FROM scored
+) WHERE cumulative_cost <= 10000"""
+CAMPAIGN_DATES_SQL = RULES_CTE + """
+, scored AS (SELECT campaign_id, discount_pct * priority_score AS expected_roi, min_purchase * discount_pct / 100.0 AS cost FROM segc)
+SELECT campaign_id, DATE '2025-01-06' AS scheduled_start, DATE '2025-01-06' AS scheduled_date, DATE '2025-02-05' AS scheduled_end,
+       'email' AS delivery_channel
+FROM (SELECT *, sum(cost) OVER (ORDER BY expected_roi DESC, campaign_id ROWS UNBOUNDED PRECEDING) AS cum FROM scored) WHERE cum <= 10000"""
+BUDGET_PREFIX_SQL = RULES_CTE + """
+SELECT * FROM (
+  SELECT campaign_id, customer_id, campaign_type, priority_score, discount_amount,
+         CAST(sum(discount_amount) OVER (ORDER BY priority_score DESC, campaign_id ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,2)) AS running_total
+  FROM bulk
+) WHERE running_total <= 5000"""
+CAP_CAMPAIGNS_SQL = RULES_CTE + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY priority_score DESC, campaign_id) AS INTEGER) AS rank, campaign_id, customer_id, campaign_type, priority_score
+  FROM bulk
+) WHERE rank <= 1000"""
+SEASONAL_RULES_SQL = RULES_CTE + """
+SELECT campaign_id, campaign_type,
+       CASE WHEN campaign_type = 'seasonal_promotion' THEN CAST(round_even(discount_pct * 1.3, 0) AS INTEGER) ELSE discount_pct END AS discount_pct,
+       CASE WHEN campaign_type = 'seasonal_promotion' THEN least(priority_score * 1.3, 1.0) ELSE priority_score END AS priority_score
+FROM bulk"""
+SEASON_ADJUSTMENT_SQL = RULES_CTE + """
+SELECT campaign_id, campaign_type, 15 AS discount_pct, least(priority_score * 1.1, 1.0) AS priority_score,
+       CAST(min_purchase * 15 / 100.0 AS DECIMAL(18,2)) AS adjusted_discount FROM bulk"""
+CAMPAIGN_EFFECTIVENESS_SQL = RULES_CTE + """
+, e AS (
+  SELECT campaign_id, least(CASE campaign_type WHEN 'loyalty_reward' THEN 0.7 WHEN 'win_back' THEN 0.6 WHEN 'cross_sell' THEN 0.5
+         WHEN 'seasonal_promotion' THEN 0.4 ELSE 0.5 END
+         * (1 + CASE WHEN total_spent > 1000 THEN 0.1 ELSE 0 END + CASE WHEN recency_days < 30 THEN 0.05 ELSE 0 END), 0.95) AS s
+  FROM bulk
+)
+SELECT campaign_id, s AS effectiveness_score, 0.8 * s AS response_probability, 100 * s AS expected_revenue, 0.15 * s AS roi_prediction FROM e"""
+CAMPAIGN_PERFORMANCE_SQL = RULES_CTE + """
+SELECT campaign_type, avg(discount_pct) AS mean_discount_pct, avg(priority_score) AS mean_priority, count(*) AS campaigns
+FROM segc GROUP BY campaign_type"""
+PERSONALIZED_CAMPAIGNS_SQL = RULES_CTE + """
+, offers AS (
+  SELECT * FROM (VALUES
+    ('high_value_reward', 'high_value', 20, 150, 45, 0.95, 'High-Value'),
+    ('category_specific', 'category', 15, 80, 30, 0.7, 'Category-Specific'),
+    ('frequency_reward', 'frequency', 12, 70, 40, 0.75, 'Frequent'),
+    ('win_back', 'winback', 30, 40, 90, 0.8, 'Win-Back'),
+    ('seasonal_promotion', 'seasonal', 15, 80, 30, 0.6, 'Seasonal')
+  ) AS o(campaign_type, prefix, discount_pct, min_purchase, validity_days, priority_score, target_segment)
+)
+SELECT o.prefix || '_' || cf.customer_id || '_20250101' AS campaign_id, cf.customer_id, o.campaign_type, o.discount_pct,
+       o.min_purchase, o.validity_days, o.priority_score, o.target_segment,
+       CASE WHEN o.campaign_type = 'category_specific' THEN cf.primary_category END AS category,
+       CASE WHEN total_spent > 2000 THEN 'High-value customer' WHEN recency_days > 60 THEN 'Win-back opportunity'
+            ELSE 'Standard personalization' END AS personalization_reason
+FROM cf CROSS JOIN offers o
+WHERE coalesce(CASE o.campaign_type WHEN 'high_value_reward' THEN total_spent > 2000
+                 WHEN 'category_specific' THEN primary_category IS NOT NULL
+                 WHEN 'frequency_reward' THEN transaction_frequency > 0.1
+                 WHEN 'win_back' THEN recency_days > 60 ELSE true END, false)"""

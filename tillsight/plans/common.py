@@ -109,3 +109,23 @@ def clean_cust_cte() -> str:
   FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY batch_file, line_no) AS rn FROM customer_records)
   WHERE rn = 1
 )"""
+
+
+def features_cte(as_of: str = "2025-01-01") -> str:
+    """``feats AS (...)``: customer features over ``clean_tx`` in DuckDB."""
+    return f"""feats AS (
+  SELECT customer_id, sum(amount)::DOUBLE AS total_spent, round_even(sum(amount)::DOUBLE / count(*) * 100, 0) / 100 AS avg_transaction_amount,
+         count(*) AS transaction_count, round_even(stddev_samp(amount::DOUBLE) * 100, 0) / 100 AS spending_std,
+         min(transaction_date) AS first_transaction, max(transaction_date) AS last_transaction,
+         arg_min(category, (-cnt, category)) AS primary_category, count(DISTINCT merchant) AS unique_merchants,
+         CAST(max(transaction_date) - min(transaction_date) AS INTEGER) AS customer_lifetime_days,
+         sum(amount)::DOUBLE / greatest(1.0, (max(transaction_date) - min(transaction_date)) / 30.0) AS avg_monthly_spend,
+         count(*) / greatest(1, max(transaction_date) - min(transaction_date)) AS transaction_frequency,
+         CAST(DATE '{as_of}' - max(transaction_date) AS INTEGER) AS recency_days
+  FROM (SELECT *, count(*) OVER (PARTITION BY customer_id, category) AS cnt FROM clean_tx)
+  GROUP BY customer_id
+)"""
+
+
+def all_ctes() -> str:
+    return "WITH " + clean_tx_cte() + ",\n" + clean_cust_cte() + ",\n" + features_cte()

@@ -12,7 +12,7 @@ from tillsight.functions.numbers import amount_band, format_currency
 from tillsight.functions.dates import age_years
 from tillsight.operators import analytics as A
 from tillsight.operators.features import customer_features
-from tillsight.plans.common import AS_OF, campaign_log, clean_cust, clean_cust_cte, clean_tx, clean_tx_cte, raw_customers, raw_purchases, snapshot
+from tillsight.plans.common import AS_OF, all_ctes, campaign_log, clean_cust, clean_cust_cte, clean_tx, clean_tx_cte, raw_customers, raw_purchases, snapshot
 from tillsight.schemas import MONEY
 
 CTE = "WITH " + clean_tx_cte() + ",\n" + clean_cust_cte()
@@ -453,3 +453,60 @@ SELECT customer_id, registration_date,
        CAST(2025 - year(registration_date) - CASE WHEN (1, 1) < (month(registration_date), day(registration_date)) THEN 1 ELSE 0 END AS INTEGER) AS tenure_years
 FROM clean_cust WHERE registration_date IS NOT NULL
 """
+
+
+FEATURE_CTES = all_ctes()
+
+PERIOD_COMPARISON_SQL = CTE + """
+, m AS (
+  SELECT coalesce(sum(amount) FILTER (WHERE transaction_date BETWEEN DATE '2024-12-02' AND DATE '2025-01-01'), 0)::DOUBLE AS rc,
+         coalesce(sum(amount) FILTER (WHERE transaction_date >= DATE '2024-11-02' AND transaction_date < DATE '2024-12-02'), 0)::DOUBLE AS rp,
+         count(*) FILTER (WHERE transaction_date BETWEEN DATE '2024-12-02' AND DATE '2025-01-01')::DOUBLE AS nc,
+         count(*) FILTER (WHERE transaction_date >= DATE '2024-11-02' AND transaction_date < DATE '2024-12-02')::DOUBLE AS np,
+         count(DISTINCT customer_id) FILTER (WHERE transaction_date BETWEEN DATE '2024-12-02' AND DATE '2025-01-01')::DOUBLE AS cc,
+         count(DISTINCT customer_id) FILTER (WHERE transaction_date >= DATE '2024-11-02' AND transaction_date < DATE '2024-12-02')::DOUBLE AS cp
+  FROM clean_tx
+), v AS (
+  SELECT 'revenue' AS metric, rc AS current_value, rp AS previous_value FROM m
+  UNION ALL SELECT 'transactions', nc, np FROM m
+  UNION ALL SELECT 'customers', cc, cp FROM m
+  UNION ALL SELECT 'avg_amount', CASE WHEN nc > 0 THEN rc / nc ELSE 0 END, CASE WHEN np > 0 THEN rp / np ELSE 0 END FROM m
+)
+SELECT metric, current_value, previous_value,
+       CASE WHEN previous_value > 0 THEN 100 * (current_value - previous_value) / previous_value ELSE 0 END AS pct_change FROM v
+"""
+
+PERIOD_ROWS_SQL = CTE + """
+, p AS (SELECT * FROM (VALUES ('7d', 7), ('30d', 30), ('90d', 90), ('1y', 365), ('other', 30)) AS p(period, days))
+SELECT p.period, DATE '2025-01-01' - p.days::INTEGER AS start_date, DATE '2025-01-01' AS end_date, count(t.transaction_id) AS transactions,
+       CAST(coalesce(sum(t.amount), 0) AS DECIMAL(18,2)) AS revenue
+FROM p LEFT JOIN clean_tx t ON t.transaction_date BETWEEN DATE '2025-01-01' - p.days::INTEGER AND DATE '2025-01-01'
+GROUP BY p.period, p.days
+"""
+
+SEGMENT_COMPARISON_SQL = FEATURE_CTES + """
+SELECT s.segment_name, avg(total_spent) AS mean_spend, quantile_cont(total_spent, 0.5) AS median_spend,
+       quantile_cont(total_spent, 0.25) AS spend_p25, quantile_cont(total_spent, 0.75) AS spend_p75,
+       round_even(avg(avg_transaction_amount) * 100, 0) / 100 AS mean_ticket, round_even(avg(transaction_count) * 100, 0) / 100 AS mean_count,
+       round_even(avg(recency_days) * 100, 0) / 100 AS mean_recency, sum(total_spent) AS total_spend,
+       sum(transaction_count) AS total_transactions, count(*) AS customers
+FROM feats f JOIN segment_snapshot s ON f.customer_id = s.customer_id GROUP BY s.segment_name
+"""
+
+VALUE_HISTOGRAM_SQL = FEATURE_CTES + """
+, b AS (SELECT min(total_spent) AS lo, max(total_spent) AS hi FROM feats)
+, binned AS (
+  SELECT CAST(CASE WHEN hi = lo THEN 1 ELSE least(floor((total_spent - lo) / ((hi - lo) / 20)) + 1, 20) END AS INTEGER) AS bin
+  FROM feats, b
+)
+SELECT r.bin, lo + (r.bin - 1) * (hi - lo) / 20 AS bin_start, lo + (r.bin - 1) * (hi - lo) / 20 + (hi - lo) / 20 AS bin_end,
+       count(binned.bin) AS customers
+FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 21)) r CROSS JOIN b LEFT JOIN binned ON binned.bin = r.bin
+GROUP BY r.bin, lo, hi
+"""
+
+SEGMENT_MEMBERS_SQL = FEATURE_CTES + """
+SELECT f.customer_id, s.segment_name, f.total_spent, f.transaction_count, f.recency_days
+FROM feats f JOIN segment_snapshot s ON f.customer_id = s.customer_id
+WHERE s.segment_name IN ('High-Value-Frequent-Active', 'Medium-Value-Regular-Active')
+"""
