@@ -29,42 +29,46 @@ def _mean_of(total: Column, n: Column) -> Column:
     return F.when(n > 0, total.cast("double") / n)
 
 
-def label_rollup(tx: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+def customer_mix(tx: DataFrame) -> DataFrame:
+    """Spend, count and date span per (customer, category, merchant).
+
+    One map-side-combined aggregate: a customer contributes at most one row
+    per catalogue pair however many purchases it has, so everything built
+    on it (tiers, label rollups, distinct counts) is free of customer skew
+    and needs only this one scan of the transactions.
+    """
+    return tx.groupBy("customer_id", "category", "merchant").agg(
+        F.sum("amount").alias("_rev"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min("transaction_date").alias("_first"),
+        F.max("transaction_date").alias("_last"),
+    )
+
+
+def label_rollup(tx: DataFrame, labels: DataFrame, label: str, mix: DataFrame | None = None) -> DataFrame:
     """Revenue, tickets, customers, merchants and categories per ``label``.
 
     ``labels`` has one row per customer_id with column ``label``; customers
-    without a label (or with a null one) are left out.
+    without a label (or with a null one) are left out.  The label is joined
+    to the per-(customer, category, merchant) mix, not to transactions.
     """
+    mix = mix if mix is not None else customer_mix(tx)
     labels = labels.select("customer_id", label).where(F.col(label).isNotNull())
-    per_customer = tx.groupBy("customer_id").agg(F.sum("amount").alias("_rev"), F.count(F.lit(1)).alias("_n"))
-    main = (
-        per_customer.join(labels, "customer_id")
-        .groupBy(label)
-        .agg(F.sum("_rev").alias("_rev"), F.sum("_n").alias("transactions"), F.count(F.lit(1)).alias("customers"))
-    )
-    values = (
-        tx.select("customer_id", F.lit("m").alias("_kind"), F.col("merchant").alias("_value"))
-        .unionByName(tx.select("customer_id", F.lit("c").alias("_kind"), F.col("category").alias("_value")))
-        .where(F.col("_value").isNotNull())
-        .distinct()
-    )
-    breadth = (
-        values.join(labels, "customer_id")
-        .groupBy(label)
-        .agg(
-            F.count_distinct(F.when(F.col("_kind") == "m", F.col("_value"))).alias("merchants"),
-            F.count_distinct(F.when(F.col("_kind") == "c", F.col("_value"))).alias("categories"),
-        )
+    g = mix.join(labels, "customer_id").groupBy(label).agg(
+        F.sum("_rev").alias("_rev"),
+        F.sum("_n").alias("transactions"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct("merchant").alias("merchants"),
+        F.count_distinct("category").alias("categories"),
     )
-    out = main.join(breadth, label, "left")
-    return out.select(
+    return g.select(
         label,
         F.col("_rev").cast(MONEY).alias("revenue"),
         _mean_of(F.col("_rev"), F.col("transactions")).alias("avg_amount"),
         "transactions",
         "customers",
-        F.coalesce("merchants", F.lit(0)).alias("merchants"),
-        F.coalesce("categories", F.lit(0)).alias("categories"),
+        "merchants",
+        "categories",
     )
 
 
@@ -76,9 +80,9 @@ def with_share(df: DataFrame, value: str, name: str) -> DataFrame:
     ).drop("_total")
 
 
-def segment_revenue_report(tx: DataFrame, labels: DataFrame) -> DataFrame:
+def segment_revenue_report(tx: DataFrame, labels: DataFrame, mix: DataFrame | None = None) -> DataFrame:
     """Revenue, tickets, customers, merchants, categories and revenue share per segment."""
-    r = label_rollup(tx, labels, "segment_name")
+    r = label_rollup(tx, labels, "segment_name", mix)
     r = r.withColumns(
         {
             "revenue_per_customer": F.col("revenue").cast("double") / F.col("customers"),
