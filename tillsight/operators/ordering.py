@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.errors import InvalidInputError
+from tillsight.session import materialize
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,15 @@ def running_total(
     out: str,
     rows_per_range: int = 250_000,
     seed: int = 17,
+    materialized: bool = False,
 ) -> DataFrame:
-    """Add ``out`` = cumulative sum of ``value`` in ``keys`` order (keys must be a total order)."""
+    """Add ``out`` = cumulative sum of ``value`` in ``keys`` order (keys must be a total order).
+
+    The input is read several times (count, boundary sample, range totals,
+    rows), so it is first materialised once unless ``materialized``.
+    """
+    if not materialized:
+        df = materialize(df)
     ranged, count = _range_ids(df, keys, rows_per_range, seed)
     window = Window.partitionBy("_range").orderBy(*[k.order() for k in keys]).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn(out, F.sum(value).over(window))
@@ -89,10 +97,10 @@ def running_total(
     return local.withColumn(out, (F.col(out) + offset).cast(local.schema[out].dataType)).drop("_range")
 
 
-def global_row_number(df: DataFrame, keys: list[SortKey], out: str = "rank", rows_per_range: int = 250_000) -> DataFrame:
+def global_row_number(df: DataFrame, keys: list[SortKey], out: str = "rank", rows_per_range: int = 250_000, materialized: bool = False) -> DataFrame:
     """Add ``out`` = 1, 2, ... in ``keys`` order over the whole frame (keys must be a total order)."""
     with_one = df.withColumn("_one", F.lit(1).cast("long"))
-    return running_total(with_one, keys, "_one", out, rows_per_range).drop("_one").withColumn(out, F.col(out).cast("int"))
+    return running_total(with_one, keys, "_one", out, rows_per_range, materialized=materialized).drop("_one").withColumn(out, F.col(out).cast("int"))
 
 
 def budget_prefix(
@@ -110,8 +118,9 @@ def budget_prefix(
     exactly the rows whose running total is within budget.  Negative or
     null costs are rejected.
     """
+    df = materialize(df)
     bad = df.where(F.col(cost).isNull() | (F.col(cost) < 0)).limit(1).count()
     if bad:
         raise InvalidInputError(f"{cost} must be non-negative and present for a budgeted selection")
-    with_total = running_total(df, keys, cost, running, rows_per_range)
+    with_total = running_total(df, keys, cost, running, rows_per_range, materialized=True)
     return with_total.where(F.col(running) <= F.lit(budget))

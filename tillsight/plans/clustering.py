@@ -28,7 +28,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    pts = CL.standardize(CL.prepare_features(_features(spark, data_dir))).cache()
+    feats = _features(spark, data_dir).cache()
+    pts = CL.standardize(CL.prepare_features(feats)).cache()
     return pts, [c for c in pts.columns if c != "customer_id"]
 
 

@@ -73,3 +73,14 @@ def store_dir(spark: SparkSession, name: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a single run's output under the shared folder."""
     return f"{shared_dir(spark)}/tillsight-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a job reads the same intermediate several times (counts,
+    samples, totals, then the rows): later reads and re-run tasks read the
+    written copy instead of recomputing it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
