@@ -74,3 +74,56 @@ def failure_streaks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = spark.readStream.schema(schema).option("pathGlobFilter", "health_checks.parquet").parquet(data_dir)
     run_available(AL.stream_failure_streaks(checks).writeStream.format("parquet").option("path", f"{base}/out").outputMode("append"), f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/out")
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the event results (DuckDB JSON functions).
+
+EVENTS_CTE = r"""WITH ev AS (
+  SELECT "offset",
+         json_extract_string(line, '$.customer_id') AS customer_id,
+         json_extract_string(line, '$.event_type') AS event_type,
+         CAST(regexp_replace(json_extract_string(line, '$.timestamp'), 'Z$', '') AS TIMESTAMP) AS event_time,
+         CAST(json_extract(line, '$.properties') AS MAP(VARCHAR, VARCHAR)) AS properties,
+         json_extract_string(line, '$.session_id') AS session_id,
+         coalesce(json_extract_string(line, '$.source'), 'api') AS source,
+         TRY_CAST(json_extract_string(line, '$.properties.amount') AS DOUBLE) AS amount
+  FROM event_lines
+  WHERE CASE WHEN json_valid(line) THEN
+          json_type(line) = 'OBJECT'
+          AND json_extract_string(line, '$.customer_id') IS NOT NULL
+          AND json_extract_string(line, '$.event_type') IS NOT NULL
+          AND coalesce(json_type(line, '$.properties') = 'OBJECT', false)
+          AND coalesce(regexp_full_match(json_extract_string(line, '$.timestamp'), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?'), false)
+        ELSE false END
+)"""
+
+EVENT_STREAM_INGEST_SQL = EVENTS_CTE + """
+SELECT "offset", customer_id, event_type, event_time, properties, session_id, source FROM ev"""
+
+CALENDAR_PARTS_SQL = EVENTS_CTE + """
+SELECT "offset", month(event_time) AS month, isodow(event_time) - 1 AS weekday, hour(event_time) AS hour,
+       CASE WHEN month(event_time) IN (12, 1, 2) THEN 'Winter' WHEN month(event_time) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(event_time) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season
+FROM ev"""
+
+REALTIME_EVENT_METRICS_SQL = EVENTS_CTE + """
+SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end,
+       event_type, count(*) AS events, sum(amount) AS amount_sum, avg(amount) AS amount_mean
+FROM ev GROUP BY 1, 2, 3"""
+
+THRESHOLD_ALERTS_SQL = EVENTS_CTE + """
+, w AS (
+  SELECT r.rule_id, r.metric, r.comparator, r.threshold, r.severity, r.window_minutes,
+         date_trunc('day', e.event_time) + to_minutes(CAST(floor(epoch(e.event_time - date_trunc('day', e.event_time)) / 60 / r.window_minutes) * r.window_minutes AS BIGINT)) AS window_start,
+         e.amount
+  FROM ev e JOIN alert_rules r ON r.active AND (r.event_type IS NULL OR r.event_type = e.event_type)
+), v AS (
+  SELECT rule_id, window_start, any_value(metric) AS metric, any_value(comparator) AS comparator, any_value(threshold) AS threshold,
+         any_value(severity) AS severity, any_value(window_minutes) AS window_minutes,
+         CASE any_value(metric) WHEN 'event_count' THEN count(*)::DOUBLE WHEN 'amount_sum' THEN sum(amount) WHEN 'amount_mean' THEN avg(amount) END AS metric_value
+  FROM w GROUP BY rule_id, window_start
+)
+SELECT rule_id, window_start, window_start + to_minutes(window_minutes) AS window_end, metric, metric_value, severity FROM v
+WHERE coalesce(CASE comparator WHEN '>' THEN metric_value > threshold WHEN '>=' THEN metric_value >= threshold
+                               WHEN '<' THEN metric_value < threshold WHEN '<=' THEN metric_value <= threshold END, false)"""
