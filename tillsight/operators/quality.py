@@ -60,14 +60,18 @@ def quality_report(raw: DataFrame, as_of: dt.date) -> DataFrame:
     )
     distinct_rows = raw.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
     m = m.crossJoin(distinct_rows)
-    none = F.lit(None).cast("string")
-    structs = [F.struct(F.lit("total_records").alias("metric"), none.alias("column_name"), F.col("_rows").alias("value"))]
-    structs += [F.struct(F.lit("null_count"), F.lit(c), F.col(f"_null_{i}")) for i, c in enumerate(cols)]
+    def row(metric: str, column: str | None, value: Column) -> Column:
+        return F.struct(
+            F.lit(metric).alias("metric"), F.lit(column).cast("string").alias("column_name"), value.cast("long").alias("value")
+        )
+
+    structs = [row("total_records", None, F.col("_rows"))]
+    structs += [row("null_count", c, F.col(f"_null_{i}")) for i, c in enumerate(cols)]
     structs += [
-        F.struct(F.lit("duplicate_records"), none, F.col("_rows") - F.col("_distinct")),
-        F.struct(F.lit("negative_amounts"), F.lit("amount"), F.col("_neg")),
-        F.struct(F.lit("zero_amounts"), F.lit("amount"), F.col("_zero")),
-        F.struct(F.lit("future_dates"), F.lit("transaction_date"), F.col("_future")),
+        row("duplicate_records", None, F.col("_rows") - F.col("_distinct")),
+        row("negative_amounts", "amount", F.col("_neg")),
+        row("zero_amounts", "amount", F.col("_zero")),
+        row("future_dates", "transaction_date", F.col("_future")),
     ]
     return m.select(F.inline(F.array(*structs)))
 

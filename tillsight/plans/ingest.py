@@ -223,3 +223,24 @@ FROM clean_tx GROUP BY customer_id, category
 def behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category breadth, seasonal mix, weekend share and monthly trend per customer."""
     return FE.behavior_features(clean_tx(spark, data_dir))
+
+
+QUALITY_REPORT_SQL = r"""
+WITH p AS (SELECT *, CASE WHEN regexp_full_match(transaction_date, '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?')
+              THEN try_strptime(substr(transaction_date, 1, 10), '%Y-%m-%d')::DATE END AS d FROM purchase_txns)
+SELECT 'total_records' AS metric, NULL::VARCHAR AS column_name, count(*) AS value FROM p
+UNION ALL SELECT 'null_count', 'transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM p
+UNION ALL SELECT 'null_count', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM p
+UNION ALL SELECT 'null_count', 'transaction_date', count(*) FILTER (WHERE transaction_date IS NULL) FROM p
+UNION ALL SELECT 'null_count', 'amount', count(*) FILTER (WHERE amount IS NULL OR isnan(amount)) FROM p
+UNION ALL SELECT 'null_count', 'category', count(*) FILTER (WHERE category IS NULL) FROM p
+UNION ALL SELECT 'null_count', 'subcategory', count(*) FILTER (WHERE subcategory IS NULL) FROM p
+UNION ALL SELECT 'null_count', 'merchant', count(*) FILTER (WHERE merchant IS NULL) FROM p
+UNION ALL SELECT 'null_count', 'payment_method', count(*) FILTER (WHERE payment_method IS NULL) FROM p
+UNION ALL SELECT 'null_count', 'batch_file', count(*) FILTER (WHERE batch_file IS NULL) FROM p
+UNION ALL SELECT 'null_count', 'line_no', count(*) FILTER (WHERE line_no IS NULL) FROM p
+UNION ALL SELECT 'duplicate_records', NULL, (SELECT count(*) FROM purchase_txns) - (SELECT count(*) FROM (SELECT DISTINCT * FROM purchase_txns))
+UNION ALL SELECT 'negative_amounts', 'amount', count(*) FILTER (WHERE amount < 0 AND NOT isnan(amount)) FROM p
+UNION ALL SELECT 'zero_amounts', 'amount', count(*) FILTER (WHERE amount = 0) FROM p
+UNION ALL SELECT 'future_dates', 'transaction_date', count(*) FILTER (WHERE d > DATE '2025-01-01') FROM p
+"""
