@@ -399,3 +399,29 @@ WHERE coalesce(CASE o.campaign_type WHEN 'high_value_reward' THEN total_spent >
                  WHEN 'category_specific' THEN primary_category IS NOT NULL
                  WHEN 'frequency_reward' THEN transaction_frequency > 0.1
                  WHEN 'win_back' THEN recency_days > 60 ELSE true END, false)"""
+
+CAMPAIGN_REPORT_SQL = RULES_CTE + """
+SELECT 'by_type' AS section, campaign_type AS item, count(*)::DOUBLE AS value FROM segc GROUP BY campaign_type
+UNION ALL SELECT 'by_segment', target_segment, count(*)::DOUBLE FROM segc GROUP BY target_segment
+UNION ALL SELECT 'by_status', 'active', count(*)::DOUBLE FROM segc HAVING count(*) > 0
+UNION ALL SELECT 'summary', 'total_campaigns', count(*)::DOUBLE FROM segc
+UNION ALL SELECT 'summary', 'active_share', 1.0 FROM segc HAVING count(*) > 0
+UNION ALL SELECT 'summary', 'mean_discount_pct', avg(discount_pct) FROM segc
+UNION ALL SELECT 'summary', 'mean_priority', avg(priority_score) FROM segc
+UNION ALL SELECT 'summary', 'potential_revenue', sum(min_purchase)::DOUBLE FROM segc
+UNION ALL SELECT 'summary', 'total_cost', sum(discount_amount)::DOUBLE FROM segc
+UNION ALL SELECT * FROM (SELECT 'top', campaign_id, priority_score FROM segc ORDER BY priority_score DESC, campaign_id LIMIT 10)"""
+
+ANALYTICS_SNAPSHOT_SQL = RULES_CTE + """
+SELECT 'tables' AS section, 'customers' AS item, (SELECT count(*) FROM clean_cust)::DOUBLE AS value
+UNION ALL SELECT 'tables', 'transactions', (SELECT count(*) FROM clean_tx)::DOUBLE
+UNION ALL SELECT 'tables', 'customer_segments', (SELECT count(*) FROM segment_snapshot)::DOUBLE
+UNION ALL SELECT 'tables', 'campaigns', (SELECT count(*) FROM campaign_log)::DOUBLE
+UNION ALL SELECT 'revenue', 'total_revenue', sum(amount)::DOUBLE FROM clean_tx
+UNION ALL SELECT 'revenue', 'avg_transaction', sum(amount)::DOUBLE / count(*) FROM clean_tx
+UNION ALL SELECT 'revenue', 'transactions', count(*)::DOUBLE FROM clean_tx
+UNION ALL SELECT 'revenue', 'categories', count(DISTINCT category)::DOUBLE FROM clean_tx
+UNION ALL SELECT 'segments', segment_name, count(*)::DOUBLE FROM segment_snapshot GROUP BY segment_name
+UNION ALL SELECT 'campaigns', 'total', count(*)::DOUBLE FROM campaign_log
+UNION ALL SELECT 'campaigns', 'active', count(*) FILTER (WHERE status = 'active')::DOUBLE FROM campaign_log
+UNION ALL SELECT 'campaigns', campaign_type, count(*)::DOUBLE FROM campaign_log GROUP BY campaign_type"""

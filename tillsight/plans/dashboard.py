@@ -510,3 +510,8 @@ SELECT f.customer_id, s.segment_name, f.total_spent, f.transaction_count, f.rece
 FROM feats f JOIN segment_snapshot s ON f.customer_id = s.customer_id
 WHERE s.segment_name IN ('High-Value-Frequent-Active', 'Medium-Value-Regular-Active')
 """
+
+
+SPEND_DISPLAY_SQL = FEATURE_CTES + """
+SELECT customer_id, total_spent, '$' || format('{:,.2f}', total_spent) AS spend_text FROM feats
+"""

@@ -244,3 +244,14 @@ UNION ALL SELECT 'negative_amounts', 'amount', count(*) FILTER (WHERE amount < 0
 UNION ALL SELECT 'zero_amounts', 'amount', count(*) FILTER (WHERE amount = 0) FROM p
 UNION ALL SELECT 'future_dates', 'transaction_date', count(*) FILTER (WHERE d > DATE '2025-01-01') FROM p
 """
+
+
+COERCE_TYPES_SQL = r"""
+SELECT customer_id, first_name, last_name, email,
+       CASE WHEN regexp_full_match(registration_date, '\d{4}-\d{2}-\d{2}') THEN try_strptime(registration_date, '%Y-%m-%d')
+            WHEN regexp_full_match(registration_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(registration_date, '%Y-%m-%d %H:%M:%S')
+       END AS registration_date,
+       TRY_CAST(regexp_replace(age, '^[\t\n\v\f\r\x1c-\x1f\x85\p{Z}]+|[\t\n\v\f\r\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS DOUBLE) AS age,
+       gender, location, batch_file, line_no
+FROM customer_records
+"""
