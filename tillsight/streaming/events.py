@@ -30,7 +30,11 @@ def parse_events(lines: DataFrame) -> DataFrame:
     j = F.from_json(F.col("line"), EVENT_JSON, {"mode": "PERMISSIVE"})
     p = lines.select("offset", j.alias("e"))
     ts = F.col("e.timestamp")
-    event_time = F.try_to_timestamp(F.regexp_replace(ts, "Z$", "")).cast("timestamp")
+    # The text is UTC with or without a trailing Z; parse it with an explicit offset so the
+    # result does not depend on the session time zone.
+    event_time = F.try_to_timestamp(
+        F.concat(F.regexp_replace(ts, "Z$", ""), F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+    )
     valid = (
         F.col("e").isNotNull()
         & F.col("e.customer_id").isNotNull()
