@@ -121,3 +121,32 @@ def test_classifier_metrics_exact(spark):
     assert m["roc_auc"] == pytest.approx(auc, abs=1e-12)
     acc = sum(int(s > 0.5) == l for l, s in rows) / len(rows)
     assert m["accuracy"] == pytest.approx(acc)
+
+
+def test_cross_validated_accuracy_on_a_small_grid(spark):
+    rnd = random.Random(5)
+    rows = [(f"T{i:04d}", float(rnd.random()), float(rnd.random()), 0.0) for i in range(200)]
+    rows = [(t, a, b, c, 1 if a > 0.5 else 0) for t, a, b, c in rows]
+    df = spark.createDataFrame(rows, "transaction_id string, amount double, cat_count double, recency_days double, label int")
+    feats = ["amount", "cat_count", "recency_days"]
+    settings = [("random_forest", "a", M.forest_pipeline(feats, 5, 3)), ("random_forest", "b", M.forest_pipeline(feats, 5, 1)), ("gradient_boosting", "c", M.gbt_pipeline(feats, 5, 2, 0.1))]
+    out = {r["setting"]: r for r in M.cross_validated_accuracy(df, settings, folds=3).collect()}
+    assert out["a"]["mean_accuracy"] > 0.9
+    assert sum(r["is_best"] for r in out.values() if r["model"] == "random_forest") == 1
+    assert out["c"]["is_best"]
+    assert len(M.search_settings(feats)) == 135
+
+
+def test_category_shares_wide(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tillsight.operators.features import category_shares
+
+    tx = spark.createDataFrame(
+        [("C1", "Home & Garden", Decimal("30.00")), ("C1", "Auto.Fuel", Decimal("10.00")), ("C2", "Auto.Fuel", Decimal("5.00"))],
+        "customer_id string, category string, amount decimal(18,2)",
+    )
+    got = {r["customer_id"]: r for r in category_shares(tx).collect()}
+    assert got["C1"]["category_pct_home_&_garden"] == 0.75 and got["C1"]["category_pct_auto.fuel"] == 0.25
+    assert got["C2"]["category_pct_home_&_garden"] == 0.0

@@ -233,3 +233,22 @@ def training_features(enriched: DataFrame) -> DataFrame:
         F.datediff("_latest", "transaction_date").cast("int").alias("recency_days"),
         F.when(F.col("amount") > F.col("_median"), 1).otherwise(0).alias("label"),
     )
+
+
+def share_column_name(category: str) -> str:
+    """Wide share column of a category: category_pct_<name>, lower case, spaces as underscores."""
+    return "category_pct_" + category.lower().replace(" ", "_")
+
+
+def category_shares(tx: DataFrame, categories: list[str] | None = None) -> DataFrame:
+    """Wide per-customer spend shares, one ``category_pct_<name>`` column per category (absent = 0).
+
+    The category list is the pivot's value list; when not given it is read
+    from the data (a bounded catalogue).  The pivot runs on the
+    (customer, category) aggregate.
+    """
+    shares = interaction_matrix(tx)
+    if categories is None:
+        categories = sorted(r[0] for r in shares.select("category").distinct().collect() if r[0] is not None)
+    wide = shares.groupBy("customer_id").pivot("category", categories).agg(F.first("share"))
+    return wide.select("customer_id", *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(share_column_name(c)) for c in categories])

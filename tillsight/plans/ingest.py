@@ -255,3 +255,8 @@ SELECT customer_id, first_name, last_name, email,
        gender, location, batch_file, line_no
 FROM customer_records
 """
+
+
+def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide per-customer spend shares, one category_pct_<name> column per category."""
+    return FE.category_shares(clean_tx(spark, data_dir))
