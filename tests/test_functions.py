@@ -60,3 +60,19 @@ def test_format_currency(spark):
     assert one(spark, format_currency("v"), 1234.5, "v double") == "$1,234.50"
     assert one(spark, format_currency("v"), -1234.5, "v double") == "$-1,234.50"
     assert one(spark, format_currency("v"), 0.0, "v double") == "$0.00"
+
+
+def test_exact_quantiles_match_numpy_with_ties(spark):
+    import numpy as np
+
+    from tillsight.operators.quantiles import exact_quantiles, lower_rank_quantiles
+
+    rng = np.random.default_rng(3)
+    vals = np.concatenate([rng.normal(size=4001), np.full(3000, 0.25), rng.integers(0, 5, 2000).astype(float)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    q = exact_quantiles(df, {"x": [0.1, 0.25, 0.5, 0.8, 1.0]}, window=200)["x"]
+    for p, v in q.items():
+        assert abs(v - float(np.quantile(vals, p))) < 1e-12
+    s = np.sort(vals)
+    lr = lower_rank_quantiles(df, "x", [0.25, 0.75], window=200)
+    assert lr == {p: float(s[int(np.floor(p * (len(s) - 1)))]) for p in (0.25, 0.75)}

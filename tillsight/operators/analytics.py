@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import calendar_season, period_bounds
 from tillsight.functions.numbers import pct_change
+from tillsight.operators.quantiles import exact_quantiles
 from tillsight.schemas import MONEY
 
 
@@ -167,11 +168,15 @@ def segment_distribution(snapshot: DataFrame) -> DataFrame:
 def segment_comparison(features: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Spend distribution, ticket, frequency and recency of each stored segment's customers."""
     j = features.join(snapshot.select("customer_id", "segment_name"), "customer_id")
-    return j.groupBy("segment_name").agg(
+    # Spend quantiles per segment by bounded exact selection; segment names are a short list.
+    names = [r[0] for r in j.select("segment_name").distinct().collect() if r[0] is not None]
+    quantile_rows = []
+    for name in names:
+        q = exact_quantiles(j.where(F.col("segment_name") == name), {"total_spent": [0.5, 0.25, 0.75]})["total_spent"]
+        quantile_rows.append((name, q[0.5], q[0.25], q[0.75]))
+    quants = j.sparkSession.createDataFrame(quantile_rows, "segment_name string, median_spend double, spend_p25 double, spend_p75 double")
+    base = j.groupBy("segment_name").agg(
         F.avg("total_spent").alias("mean_spend"),
-        F.percentile("total_spent", 0.5).alias("median_spend"),
-        F.percentile("total_spent", 0.25).alias("spend_p25"),
-        F.percentile("total_spent", 0.75).alias("spend_p75"),
         (F.rint(F.avg("avg_transaction_amount") * 100) / 100).alias("mean_ticket"),
         (F.rint(F.avg("transaction_count") * 100) / 100).alias("mean_count"),
         (F.rint(F.avg("recency_days") * 100) / 100).alias("mean_recency"),
@@ -179,6 +184,10 @@ def segment_comparison(features: DataFrame, snapshot: DataFrame) -> DataFrame:
         F.sum("transaction_count").alias("total_transactions"),
         F.count(F.lit(1)).alias("customers"),
     )
+    return base.join(quants, "segment_name").select(
+        "segment_name", "mean_spend", "median_spend", "spend_p25", "spend_p75", "mean_ticket", "mean_count", "mean_recency",
+        "total_spend", "total_transactions", "customers",
+    )
 
 
 def value_histogram(features: DataFrame, bins: int = 20, column: str = "total_spent") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import parse_date_strict
+from tillsight.operators.quantiles import lower_rank_quantiles
 
 ID_PATTERN = r"^[A-Z0-9_]+$"
 
@@ -85,21 +86,18 @@ def zscore_flags(df: DataFrame, column: str = "amount", limit: float = 3.0) -> D
     return j.withColumn("is_outlier", F.coalesce(flag, F.lit(False))).drop("_mean", "_std")
 
 
-def iqr_flags(df: DataFrame, column: str = "amount", scale: int = 2) -> DataFrame:
+def iqr_flags(df: DataFrame, column: str = "amount") -> DataFrame:
     """Flag values outside [q1 - 1.5 IQR, q3 + 1.5 IQR], quartiles by the lower-rank rule.
 
     A quartile is the value at 0-based rank floor(p * (n - 1)) of the sorted
-    values.  It is read with the exact ``percentile`` aggregate at the
-    fraction k / (n - 1) that lands on that rank, rounded back to the
-    column's ``scale`` decimals.  With IQR = 0 the z-score rule decides.
+    values, found by bounded exact selection.  With IQR = 0 the z-score
+    rule decides.
     """
     x = F.col(column).cast("double")
-    n = df.where(F.col(column).isNotNull()).count()
-    if n == 0:
+    qs = lower_rank_quantiles(df, column, [0.25, 0.75])
+    if qs[0.25] is None:
         return df.withColumn("is_outlier", F.lit(False))
-    ranks = [int(p * (n - 1)) for p in (0.25, 0.75)]
-    fractions = [0.0 if n == 1 else k / (n - 1) for k in ranks]
-    q = df.agg(*[F.round(F.percentile(x, f), scale).alias(a) for f, a in zip(fractions, ("_q1", "_q3"))])
+    q = df.sparkSession.createDataFrame([(float(qs[0.25]), float(qs[0.75]))], "_q1 double, _q3 double")
     z = zscore_flags(df, column).withColumnRenamed("is_outlier", "_z")
     iqr = F.col("_q3") - F.col("_q1")
     outside = (x < F.col("_q1") - 1.5 * iqr) | (x > F.col("_q3") + 1.5 * iqr)
