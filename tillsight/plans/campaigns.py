@@ -425,3 +425,63 @@ UNION ALL SELECT 'segments', segment_name, count(*)::DOUBLE FROM segment_snapsho
 UNION ALL SELECT 'campaigns', 'total', count(*)::DOUBLE FROM campaign_log
 UNION ALL SELECT 'campaigns', 'active', count(*) FILTER (WHERE status = 'active')::DOUBLE FROM campaign_log
 UNION ALL SELECT 'campaigns', campaign_type, count(*)::DOUBLE FROM campaign_log GROUP BY campaign_type"""
+
+CHANNELS_CTE = RULES_CTE + """,
+ch AS (
+  SELECT channel, channel_priority, channel_cost::DOUBLE AS channel_cost, speed, capability, max_frequency, send_time, window_minutes, retry_minutes
+  FROM (VALUES ('email', 1, 0.01, 'fast', 'advanced', 2, '09:00', 240, [120, 360, 1440]),
+               ('sms', 2, 0.05, 'instant', 'basic', 1, '12:00', 120, [60, 240, 1440]),
+               ('push', 3, 0.001, 'instant', 'dynamic', 3, '18:00', 60, [30, 120, 360]))
+       AS c(channel, channel_priority, channel_cost, speed, capability, max_frequency, send_time, window_minutes, retry_minutes)
+),
+var AS (
+  SELECT s.campaign_id || '_' || c.channel AS campaign_id, s.campaign_id AS base_campaign_id, c.channel, c.channel_priority,
+         c.channel_cost, c.max_frequency,
+         CASE c.channel WHEN 'sms' THEN least(s.discount_pct * 1.2, 30.0) WHEN 'push' THEN greatest(s.discount_pct * 0.8, 5.0)
+              ELSE s.discount_pct::DOUBLE END AS discount_pct,
+         ['name', 'preferences'] AS personalization_fields,
+         CASE c.speed WHEN 'instant' THEN '0-5 minutes' WHEN 'fast' THEN '5-30 minutes' ELSE '1-4 hours' END AS delivery_time,
+         s.target_segment, s.customer_id, s.priority_score, s.min_purchase, c.send_time, c.window_minutes, c.retry_minutes
+  FROM segc s CROSS JOIN ch c
+),
+ab AS (
+  SELECT campaign_id, target_segment,
+         ['control', 'variant_a', 'variant_b'][(row_number() OVER (PARTITION BY target_segment ORDER BY campaign_id) - 1) % 3 + 1] AS ab_variant,
+         [0.33, 0.33, 0.34][(row_number() OVER (PARTITION BY target_segment ORDER BY campaign_id) - 1) % 3 + 1]::DOUBLE AS traffic_split,
+         'segment_' || target_segment || '_test_20250101' AS ab_test_name
+  FROM var
+),
+scored AS (
+  SELECT v.*, 0.3 * priority_score + 0.2 / channel_cost + 0.2 * 0.8 + 0.3 *
+           CASE regexp_extract(target_segment, '^(High|Medium|Low)[ -]', 1) WHEN 'High' THEN 1.0 WHEN 'Medium' THEN 0.7 WHEN 'Low' THEN 0.4 ELSE 0.5 END
+           AS raw_score,
+         CAST(CAST(channel_cost AS DECIMAL(18,4)) * CAST(1.2 AS DECIMAL(18,4)) AS DECIMAL(18,4)) AS cost
+  FROM var v
+),
+port AS (
+  SELECT * FROM (
+    SELECT *, least(raw_score, 1.0) AS score,
+           CAST(sum(cost) OVER (ORDER BY raw_score DESC, campaign_id ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,4)) AS cumulative_cost
+    FROM scored
+  ) WHERE cumulative_cost <= 10000
+)"""
+
+CHANNEL_VARIANTS_SQL = CHANNELS_CTE + """
+SELECT campaign_id, base_campaign_id, channel, channel_priority, channel_cost, max_frequency, discount_pct, personalization_fields,
+       delivery_time, target_segment FROM var"""
+AB_ASSIGNMENT_SQL = CHANNELS_CTE + "\nSELECT * FROM ab"
+CHANNEL_PORTFOLIO_SQL = CHANNELS_CTE + "\nSELECT campaign_id, channel, raw_score, score, cost, cumulative_cost FROM port"
+DELIVERY_PLAN_SQL = CHANNELS_CTE + "\nSELECT campaign_id, channel, send_time, window_minutes, retry_minutes FROM port"
+CHANNEL_ALLOCATION_SQL = CHANNELS_CTE + """
+SELECT channel, count(*) AS variants, CAST(sum(cost) AS DECIMAL(18,4)) AS total_cost, count(*) / sum(count(*)) OVER () AS share
+FROM port GROUP BY channel"""
+PORTFOLIO_ROI_SQL = CHANNELS_CTE + """
+SELECT coalesce(sum(min_purchase * 0.1 * CASE regexp_extract(target_segment, '^(High|Medium|Low)[ -]', 1) WHEN 'High' THEN 2.0
+                    WHEN 'Medium' THEN 1.5 ELSE 1.0 END), 0)::DOUBLE AS revenue,
+       coalesce(sum(cost), 0)::DOUBLE AS cost,
+       CASE WHEN coalesce(sum(cost), 0) > 0 THEN (sum(min_purchase * 0.1 * CASE regexp_extract(target_segment, '^(High|Medium|Low)[ -]', 1)
+                WHEN 'High' THEN 2.0 WHEN 'Medium' THEN 1.5 ELSE 1.0 END)::DOUBLE - sum(cost)::DOUBLE) / sum(cost)::DOUBLE ELSE 0 END AS roi
+FROM port"""
+MULTI_CHANNEL_PLAN_SQL = CHANNELS_CTE + """
+SELECT p.campaign_id, p.customer_id, p.target_segment, p.channel, p.discount_pct, a.ab_variant, p.score, p.cost, p.send_time, p.retry_minutes
+FROM port p JOIN ab a ON p.campaign_id = a.campaign_id"""
