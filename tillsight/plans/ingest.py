@@ -260,3 +260,37 @@ FROM customer_records
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide per-customer spend shares, one category_pct_<name> column per category."""
     return FE.category_shares(clean_tx(spark, data_dir))
+
+CUSTOMER_INGEST_SQL = r"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY batch_file, line_no) AS rn,
+         regexp_replace(email, '^[\t\n\v\f\r\x1c-\x1f\x85\p{Z}]+|[\t\n\v\f\r\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS e,
+         TRY_CAST(regexp_replace(age, '^[\t\n\v\f\r\x1c-\x1f\x85\p{Z}]+|[\t\n\v\f\r\x1c-\x1f\x85\p{Z}]+$', '', 'g') AS DOUBLE) AS a
+  FROM customer_records
+)
+SELECT batch_file, count(*) AS rows_read, count(*) FILTER (WHERE rn > 1) AS duplicate, count(*) FILTER (WHERE rn = 1) AS rows_loaded,
+       count(*) FILTER (WHERE rn = 1 AND email IS NOT NULL AND NOT coalesce(regexp_matches(e, '^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$'), false)) AS emails_nulled,
+       count(*) FILTER (WHERE rn = 1 AND age IS NOT NULL AND NOT coalesce(a = floor(a) AND a BETWEEN 18 AND 100, false)) AS ages_nulled
+FROM r GROUP BY batch_file
+"""
+
+BEHAVIOR_FEATURES_SQL = CTE + """
+, b AS (
+  SELECT customer_id, count(DISTINCT category) AS categories, sum(amount)::DOUBLE AS total,
+         coalesce(sum(amount) FILTER (WHERE month(transaction_date) IN (12, 1, 2)), 0)::DOUBLE AS w,
+         coalesce(sum(amount) FILTER (WHERE month(transaction_date) IN (3, 4, 5)), 0)::DOUBLE AS sp,
+         coalesce(sum(amount) FILTER (WHERE month(transaction_date) IN (6, 7, 8)), 0)::DOUBLE AS su,
+         coalesce(sum(amount) FILTER (WHERE month(transaction_date) IN (9, 10, 11)), 0)::DOUBLE AS fa,
+         coalesce(sum(amount) FILTER (WHERE isodow(transaction_date) <= 5), 0)::DOUBLE AS weekday_spend,
+         coalesce(sum(amount) FILTER (WHERE isodow(transaction_date) >= 6), 0)::DOUBLE AS weekend_spend,
+         min(year(transaction_date) * 12 + month(transaction_date)) AS m0, max(year(transaction_date) * 12 + month(transaction_date)) AS m1
+  FROM clean_tx GROUP BY customer_id
+)
+, mon AS (SELECT customer_id, year(transaction_date) * 12 + month(transaction_date) AS m, sum(amount)::DOUBLE AS y FROM clean_tx GROUP BY 1, 2)
+, span AS (SELECT customer_id, unnest(range(m0, m1 + 1)) AS m FROM b)
+, fullm AS (SELECT s.customer_id, s.m, coalesce(mon.y, 0) AS y FROM span s LEFT JOIN mon ON mon.customer_id = s.customer_id AND mon.m = s.m)
+, sl AS (SELECT customer_id, CASE WHEN count(*) > 1 THEN regr_slope(y, m) END AS monthly_slope FROM fullm GROUP BY customer_id)
+SELECT b.customer_id, categories, w / total AS share_winter, sp / total AS share_spring, su / total AS share_summer, fa / total AS share_fall,
+       weekday_spend, weekend_spend, sl.monthly_slope
+FROM b JOIN sl ON b.customer_id = sl.customer_id
+"""
