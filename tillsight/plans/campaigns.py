@@ -485,3 +485,13 @@ FROM port"""
 MULTI_CHANNEL_PLAN_SQL = CHANNELS_CTE + """
 SELECT p.campaign_id, p.customer_id, p.target_segment, p.channel, p.discount_pct, a.ab_variant, p.score, p.cost, p.send_time, p.retry_minutes
 FROM port p JOIN ab a ON p.campaign_id = a.campaign_id"""
+
+SEGMENT_CAMPAIGN_RUN_SQL = RULES_CTE + """
+, scored AS (
+  SELECT campaign_id, customer_id, campaign_type, target_segment, discount_pct * priority_score AS expected_roi,
+         CAST(min_purchase * discount_pct / 100.0 AS DECIMAL(18,4)) AS campaign_cost FROM segc
+)
+SELECT campaign_id, customer_id, campaign_type, target_segment, expected_roi, campaign_cost, DATE '2025-01-06' AS scheduled_start,
+       DATE '2025-02-05' AS scheduled_end, 'email' AS delivery_channel
+FROM (SELECT *, sum(campaign_cost) OVER (ORDER BY expected_roi DESC, campaign_id ROWS UNBOUNDED PRECEDING) AS cum FROM scored)
+WHERE cum <= 10000"""

@@ -54,3 +54,25 @@ def sql_query(spark: SparkSession, data_dir: str, query: str = SEGMENT_SPEND_QUE
         "campaigns": campaign_log(spark, data_dir),
     }
     return run_sql(spark, tables, query, args if args is not None else [5, dt.date(2024, 1, 1)])
+
+
+def _export_sql() -> str:
+    from tillsight.plans.common import clean_cust_cte, clean_tx_cte
+
+    return "WITH " + clean_tx_cte() + ",\n" + clean_cust_cte() + """
+SELECT 'transactions' AS dataset, (SELECT count(*) FROM clean_tx) AS rows_written
+UNION ALL SELECT 'customers', (SELECT count(*) FROM clean_cust)
+UNION ALL SELECT 'campaigns', (SELECT count(*) FROM campaign_log)"""
+
+
+def _segment_spend_sql() -> str:
+    from tillsight.plans.common import clean_cust_cte, clean_tx_cte
+
+    body = SEGMENT_SPEND_QUERY.replace("FROM transactions t", "FROM clean_tx t").replace("JOIN customers c", "JOIN clean_cust c")
+    body = body.replace("JOIN customer_segments s", "JOIN segment_snapshot s").replace("FROM transactions GROUP BY", "FROM clean_tx GROUP BY")
+    body = body.replace("count(*) >= ?", "count(*) >= 5").replace("t.transaction_date >= ?", "t.transaction_date >= DATE '2024-01-01'")
+    return "WITH " + clean_tx_cte() + ",\n" + clean_cust_cte() + "\n" + body
+
+
+DATA_EXPORT_SQL = _export_sql()
+SQL_QUERY_SQL = _segment_spend_sql()

@@ -127,3 +127,41 @@ THRESHOLD_ALERTS_SQL = EVENTS_CTE + """
 SELECT rule_id, window_start, window_start + to_minutes(window_minutes) AS window_end, metric, metric_value, severity FROM v
 WHERE coalesce(CASE comparator WHEN '>' THEN metric_value > threshold WHEN '>=' THEN metric_value >= threshold
                                WHEN '<' THEN metric_value < threshold WHEN '<=' THEN metric_value <= threshold END, false)"""
+
+FAILURE_STREAKS_SQL = """
+WITH c AS (
+  SELECT check_id, component, checked_at, NOT coalesce(ok, false) AS failed,
+         sum(CASE WHEN coalesce(ok, false) THEN 1 ELSE 0 END) OVER (PARTITION BY component ORDER BY checked_at, check_id ROWS UNBOUNDED PRECEDING) AS island
+  FROM health_checks
+), k AS (
+  SELECT *, CASE WHEN failed THEN sum(CASE WHEN failed THEN 1 ELSE 0 END) OVER (PARTITION BY component, island ORDER BY checked_at, check_id
+                                      ROWS UNBOUNDED PRECEDING) ELSE 0 END AS counter
+  FROM c
+), l AS (
+  SELECT *, lag(counter) OVER (PARTITION BY component ORDER BY checked_at, check_id) AS prev FROM k
+)
+SELECT check_id, component, checked_at,
+       CASE WHEN failed AND counter = 1 THEN 'HIGH' WHEN failed AND counter >= 3 THEN 'CRITICAL' ELSE 'LOW' END AS severity,
+       CASE WHEN failed AND counter = 1 THEN component || ' unhealthy' WHEN failed THEN component || ' down' ELSE component || ' recovered' END AS title,
+       CAST(CASE WHEN failed THEN counter ELSE prev END AS INTEGER) AS failures
+FROM l WHERE (failed AND (counter = 1 OR counter >= 3)) OR (NOT failed AND coalesce(prev, 0) > 0)
+"""
+
+ALERT_THROTTLE_SQL = """
+WITH RECURSIVE a AS (
+  SELECT *, row_number() OVER (PARTITION BY component, title ORDER BY raised_at, alert_id) AS i FROM alert_feed
+), t AS (
+  SELECT component, title, i, alert_id, raised_at, severity, message, raised_at AS last_emit, 0 AS sup, true AS emitted, 1 AS occ
+  FROM a WHERE i = 1
+  UNION ALL
+  SELECT a.component, a.title, a.i, a.alert_id, a.raised_at, a.severity, a.message,
+         CASE WHEN a.raised_at - t.last_emit >= INTERVAL 300 SECOND THEN a.raised_at ELSE t.last_emit END,
+         CASE WHEN a.raised_at - t.last_emit >= INTERVAL 300 SECOND THEN 0 ELSE t.sup + 1 END,
+         a.raised_at - t.last_emit >= INTERVAL 300 SECOND,
+         t.sup + 1
+  FROM t JOIN a ON a.component = t.component AND a.title = t.title AND a.i = t.i + 1
+)
+SELECT alert_id, component, title, raised_at, severity,
+       CASE WHEN occ > 1 THEN message || ' (Occurred ' || occ || ' times)' ELSE message END AS message, CAST(occ AS BIGINT) AS occurrences
+FROM t WHERE emitted
+"""
