@@ -65,9 +65,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+# Layout version of stored tables and stream checkpoints; a change of stored
+# schemas or stream state moves to a new folder instead of reusing old state.
+STORE_LAYOUT = "v1"
+
+
 def store_dir(spark: SparkSession, name: str) -> str:
     """Folder for one named store (table set) under the shared folder."""
-    return f"{shared_dir(spark)}/tillsight-store/{name}"
+    return f"{shared_dir(spark)}/tillsight-store/{STORE_LAYOUT}/{name}"
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
