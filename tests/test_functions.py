@@ -76,3 +76,13 @@ def test_exact_quantiles_match_numpy_with_ties(spark):
     s = np.sort(vals)
     lr = lower_rank_quantiles(df, "x", [0.25, 0.75], window=200)
     assert lr == {p: float(s[int(np.floor(p * (len(s) - 1)))]) for p in (0.25, 0.75)}
+
+
+def test_full_match_rejects_trailing_line_break(spark):
+    assert one(spark, valid_email("v"), "ana@mail.example\n") is False
+    from tillsight.operators.quality import count_violations, purchase_line_rules
+    import datetime as dt
+
+    df = spark.createDataFrame([("TXN_1\n", "CUST_1", "2024-01-01", 1.0)], "transaction_id string, customer_id string, transaction_date string, amount double")
+    got = {r["rule"]: r["violations"] for r in count_violations(df, purchase_line_rules(dt.date(2025, 1, 1))).collect()}
+    assert got["transaction_id_format"] == 1 and got["customer_id_format"] == 0

@@ -18,6 +18,11 @@ _STRIP = rf"(?U)^{_WS}+|{_WS}+$"
 EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
 
 
+def full_match(pattern: str) -> str:
+    """The pattern anchored at the very end: Java's ``$`` would also accept a trailing line break."""
+    return pattern[:-1] + r"\z" if pattern.endswith("$") else pattern + r"\z"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -45,4 +50,4 @@ def normalize_label(c: Column | str) -> Column:
 
 def valid_email(c: Column | str) -> Column:
     """True when the text matches the project's e-mail pattern; null gives false."""
-    return F.coalesce(_col(c).rlike(EMAIL_PATTERN), F.lit(False))
+    return F.coalesce(_col(c).rlike(full_match(EMAIL_PATTERN)), F.lit(False))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import parse_date_strict
+from tillsight.functions.text import full_match
 from tillsight.operators.quantiles import lower_rank_quantiles
 
 ID_PATTERN = r"^[A-Z0-9_]+$"
@@ -33,8 +34,8 @@ def purchase_line_rules(as_of: dt.date, earliest: dt.date = dt.date(2023, 1, 1))
     amount = F.col("amount")
     d = parse_date_strict("transaction_date", allow_time=True)
     return {
-        "transaction_id_format": F.col("transaction_id").rlike(ID_PATTERN),
-        "customer_id_format": F.col("customer_id").rlike(ID_PATTERN),
+        "transaction_id_format": F.col("transaction_id").rlike(full_match(ID_PATTERN)),
+        "customer_id_format": F.col("customer_id").rlike(full_match(ID_PATTERN)),
         "amount_positive": amount.isNotNull() & ~F.isnan(amount) & (amount > 0),
         "date_in_range": d.between(F.lit(earliest), F.lit(as_of)),
     }
