@@ -433,3 +433,24 @@ def facet_values(tx: DataFrame, snapshot: DataFrame) -> DataFrame:
         )
     ).unionByName(snapshot.select(F.lit("segment").alias("facet"), F.col("segment_name").alias("value")))
     return facets.where(F.col("value").isNotNull()).distinct()
+
+
+def cohort_retention(tx: DataFrame) -> DataFrame:
+    """Customers active per first-purchase month (cohort) and months since it.
+
+    One row per (cohort_month, months_since) with active customers,
+    revenue and the share of the cohort still active.  Built on distinct
+    (customer, month) pairs, so a customer contributes one row per month
+    however many purchases it makes.
+    """
+    month = F.trunc("transaction_date", "month")
+    active = tx.groupBy("customer_id", month.alias("month")).agg(F.sum("amount").alias("_rev"))
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    j = active.join(first, "customer_id").withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+    g = j.groupBy("cohort_month", "months_since").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("_rev").cast(MONEY).alias("revenue")
+    )
+    sizes = g.where(F.col("months_since") == 0).select("cohort_month", F.col("customers").alias("_size"))
+    return g.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "revenue", (F.col("customers") / F.col("_size")).alias("retention")
+    )

@@ -515,3 +515,21 @@ WHERE s.segment_name IN ('High-Value-Frequent-Active', 'Medium-Value-Regular-Act
 SPEND_DISPLAY_SQL = FEATURE_CTES + """
 SELECT customer_id, total_spent, '$' || format('{:,.2f}', total_spent) AS spend_text FROM feats
 """
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts by first purchase: active customers, revenue and retention by months since."""
+    return A.cohort_retention(clean_tx(spark, data_dir))
+
+
+COHORT_RETENTION_SQL = CTE + """
+, act AS (SELECT customer_id, date_trunc('month', transaction_date)::DATE AS month, sum(amount) AS rev FROM clean_tx GROUP BY 1, 2)
+, fst AS (SELECT customer_id, min(month) AS cohort_month FROM act GROUP BY 1)
+, g AS (
+  SELECT f.cohort_month, CAST(datediff('month', f.cohort_month, a.month) AS INTEGER) AS months_since, count(*) AS customers,
+         CAST(sum(a.rev) AS DECIMAL(18,2)) AS revenue
+  FROM act a JOIN fst f ON a.customer_id = f.customer_id GROUP BY 1, 2
+)
+SELECT g.cohort_month, g.months_since, g.customers, g.revenue, g.customers / s.customers AS retention
+FROM g JOIN (SELECT cohort_month, customers FROM g WHERE months_since = 0) s ON g.cohort_month = s.cohort_month
+"""
