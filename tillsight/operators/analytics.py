@@ -168,12 +168,12 @@ def segment_distribution(snapshot: DataFrame) -> DataFrame:
 def segment_comparison(features: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Spend distribution, ticket, frequency and recency of each stored segment's customers."""
     j = features.join(snapshot.select("customer_id", "segment_name"), "customer_id")
-    # Spend quantiles per segment by bounded exact selection; segment names are a short list.
+    # Spend quantiles per segment by bounded exact selection: one masked column per segment (a short
+    # list of names), so all segments share the same four selection jobs.
     names = [r[0] for r in j.select("segment_name").distinct().collect() if r[0] is not None]
-    quantile_rows = []
-    for name in names:
-        q = exact_quantiles(j.where(F.col("segment_name") == name), {"total_spent": [0.5, 0.25, 0.75]})["total_spent"]
-        quantile_rows.append((name, q[0.5], q[0.25], q[0.75]))
+    masked = j.select(*[F.when(F.col("segment_name") == n, F.col("total_spent")).alias(f"_s{i}") for i, n in enumerate(names)])
+    q = exact_quantiles(masked, {f"_s{i}": [0.5, 0.25, 0.75] for i in range(len(names))}) if names else {}
+    quantile_rows = [(n, q[f"_s{i}"][0.5], q[f"_s{i}"][0.25], q[f"_s{i}"][0.75]) for i, n in enumerate(names)]
     quants = j.sparkSession.createDataFrame(quantile_rows, "segment_name string, median_spend double, spend_p25 double, spend_p75 double")
     base = j.groupBy("segment_name").agg(
         F.avg("total_spent").alias("mean_spend"),
