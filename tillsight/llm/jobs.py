@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import credentials, exact_duplicates, licenses, mixing, packing, token_counts
+from tillsight.llm import credentials, exact_duplicates, licenses, mixing, near_duplicates, packing, token_counts, toxicity, vector_search
 from tillsight.sources.tables import read_table
 
 
@@ -61,3 +61,23 @@ def pack_document_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The training window of every document's parts; equal texts never share a window."""
     docs = _documents(spark, folder)
     return packing.pack_documents(docs.select("doc_id", "source", mixing.size_of(F.col("text")).alias("size"), F.xxhash64("text").alias("cluster")))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; one in five documents is held out of the training."""
+    docs, labels = _documents(spark, folder), read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    weights = toxicity.train(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their word pairs."""
+    return near_duplicates.near_duplicates(_documents(spark, folder), width=2)
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))

@@ -93,12 +93,27 @@ def mixture_plan(docs: DataFrame, seed: int = 7) -> DataFrame:
     return materialize(plan.select("source", "source_size", "target", F.col("epochs").cast("long").alias("epochs"), last_key.alias("last_key")))
 
 
-def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, the times the mix takes the document."""
-    plan = mixture_plan(docs, seed)
+def _planned(docs: DataFrame, seed: int) -> DataFrame:
+    """Rows of ``docs`` (as ``row``) with their size, their source's plan and the times they are taken."""
+    plan = mixture_plan(docs.select("doc_id", "source", "text"), seed)
     few = plan.count() <= BROADCAST_SOURCES
-    renamed = plan.select(F.struct("source", "source_size", "target", "epochs", "last_key").alias("_plan"))
-    sized = _sized(docs, seed)
-    joined = sized.join(F.broadcast(renamed) if few else renamed, F.col("source").eqNullSafe(F.col("_plan.source")))
-    copies = F.col("_plan.epochs") + (F.col("_key") <= F.col("_plan.last_key")).cast("long")
-    return joined.select(*docs.columns, F.col("_size").alias("size"), F.col("_plan.source_size"), F.col("_plan.target"), copies.alias("copies"))
+    plan = plan.select(F.struct("*").alias("plan"))
+    held = docs.select("doc_id", "source", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    joined = _sized(held, seed).join(F.broadcast(plan) if few else plan, F.col("source").eqNullSafe(F.col("plan.source")))
+    copies = F.col("plan.epochs") + (F.col("_key") <= F.col("plan.last_key")).cast("long")
+    return joined.select("row", F.col("_size").alias("size"), "plan", copies.alias("copies"))
+
+
+def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """How often the mix takes each row of ``docs``, with the size and target of its source.
+
+    Documents are taken whole.  A null text has size 0, a null source is a
+    source of its own, and rows alike in id and text are taken together.
+    """
+    return _planned(docs, seed).select("row.doc_id", "row.source", "size", "plan.source_size", "plan.target", "copies")
+
+
+def draw_mix(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """The mix itself: each row of ``docs`` as many times as it is taken, with all columns as they are."""
+    taken = _planned(docs, seed).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
