@@ -15,7 +15,6 @@ a broadcast at any size of the corpus.  All texts are scored as a whole.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,40 +59,44 @@ def features(text: str | None) -> set[str]:
     return words.union([w[:STEM] + "*" for w in words if len(w) > STEM])
 
 
-def telling(held: list[set[str]], toxic: np.ndarray) -> list[str]:
-    """Features whose share of toxic texts differs significantly from that of others."""
+def telling(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The features whose share of toxic texts differs significantly from that of others, clearest first."""
     n_toxic = max(1, int(toxic.sum()))
     n_clean = max(1, len(toxic) - n_toxic)
-    in_all = Counter(w for words in held for w in words)
-    in_toxic = Counter(w for words, t in zip(held, toxic) if t for w in words)
-    often = [(w, n) for w, n in in_all.items() if n >= LEAST_TEXTS]
-    total, bad = np.array([n for _, n in often], float), np.array([in_toxic[w] for w, _ in often], float)
-    share = total / len(held)
+    total, bad = np.bincount(columns).astype(float), np.bincount(columns, toxic[rows])
+    share = total / len(toxic)
     error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean)) + 1e-12
-    deviation = np.abs(bad / n_toxic - (total - bad) / n_clean) / error
+    deviation = np.where(total >= LEAST_TEXTS, np.abs(bad / n_toxic - (total - bad) / n_clean) / error, 0)
     order = np.argsort(-deviation, kind="stable")[:VOCABULARY]
-    return [often[i][0] for i in order if deviation[i] >= LEAST_DEVIATION]
+    return order[deviation[order] >= LEAST_DEVIATION]
 
 
 def fit(texts: list[str], toxic: np.ndarray, fairness: float = FAIRNESS) -> dict[str, float]:
     """Weight of each word; the intercept stands under the empty word."""
-    held = [features(t) for t in texts]
-    index = {w: i for i, w in enumerate(dict.fromkeys(["", *telling(held, toxic), *SWAPS]))}
-    entries = [sorted(index[w] for w in words if w in index) + [0] for words in held]
-    rows = np.repeat(np.arange(len(held)), [len(e) for e in entries])
-    columns = np.array([c for e in entries for c in e], np.int64)
+    # Texts become lists of numbers at once; the words themselves are kept only once.
+    seen: dict[str, int] = {"": 0} | {w: i for i, w in enumerate(SWAPS, 1)}
+    held = [np.array([0, *(seen.setdefault(w, len(seen)) for w in sorted(features(t)))], np.int32) for t in texts]
+    rows, columns = np.repeat(np.arange(len(held)), [len(h) for h in held]), np.concatenate(held)
+    own = np.arange(len(SWAPS) + 1)
+    chosen = np.r_[own, [f for f in telling(rows, columns, toxic) if f >= len(own)]].astype(np.int64)
+    place = np.full(len(seen), -1)
+    place[chosen] = np.arange(len(chosen))
+    words = list(seen)
+    index = {words[f]: i for i, f in enumerate(chosen)}
+    rows, columns = rows[place[columns] >= 0], place[columns[place[columns] >= 0]]
     # A counterfactual differs from its text by the named groups and those in their place.
-    named = [(i, index[w], index[SWAPS[w]]) for i, words in enumerate(held) for w in words & SWAPS.keys()]
-    swap_rows, gone, come = (np.array(x, np.int64) for x in zip(*named)) if named else (np.empty(0, np.int64),) * 3
+    other = np.array([0, *(index[SWAPS[w]] for w in SWAPS)])
+    named = (columns > 0) & (columns < len(own))
+    swap_rows, gone, come = rows[named], columns[named], other[columns[named]]
     positive = max(1, int(toxic.sum()))
     importance = np.where(toxic == 1, len(toxic) / (2 * positive), len(toxic) / (2 * max(1, len(toxic) - positive)))
-    weights, speed = np.zeros(len(index)), np.full(len(index), 1e-8)
+    weights, speed = np.zeros(len(chosen)), np.full(len(chosen), 1e-8)
     for _ in range(STEPS):
         score = np.bincount(rows, weights[columns], len(held))
         error = importance * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic) / len(held)
         change = np.bincount(swap_rows, weights[gone] - weights[come], len(held))[swap_rows] * 2 * fairness / len(held)
-        slope = np.bincount(columns, error[rows], len(index)) + RIDGE * weights
-        slope += np.bincount(gone, change, len(index)) - np.bincount(come, change, len(index))
+        slope = np.bincount(columns, error[rows], len(chosen)) + RIDGE * weights
+        slope += np.bincount(gone, change, len(chosen)) - np.bincount(come, change, len(chosen))
         speed += slope**2
         weights -= 0.3 * slope / np.sqrt(speed)
     return {w: float(weights[i]) for w, i in index.items() if not w or abs(weights[i]) > 1e-3}
