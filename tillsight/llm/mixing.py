@@ -35,7 +35,7 @@ def size_of(text: Column) -> Column:
 
 def quality_of(text: Column, size: Column) -> Column:
     """1 for prose with words of usual length, a quarter for anything else."""
-    return F.when((F.length(text) / size).between(3, 12), 1.0).otherwise(0.25)
+    return F.when(F.try_divide(F.length(text), size).between(3, 12), 1.0).otherwise(0.25)
 
 
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
@@ -67,7 +67,7 @@ def mixture_plan(docs: DataFrame, seed: int = 7) -> DataFrame:
     sized = materialize(_sized(docs, seed).select("source", "_size", "_key"))
     ranges = max(1, sized.count() // RANGE_DOCS)
     # Keys of weight 1 are exponential, so equal steps of this value hold about equally many.
-    cell = F.floor((1 - F.exp(-F.col("_key"))) * ranges)
+    cell = F.least(F.floor((1 - F.exp(-F.col("_key"))) * ranges), F.lit(ranges - 1))
     cells = materialize(sized.groupBy("source", cell.alias("cell")).agg(F.sum("_size").alias("size")))
     sources = cells.groupBy("source").agg(F.sum("size").alias("source_size"))
     total = cells.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]

@@ -34,7 +34,7 @@ LEAST_TEXTS, LEAST_DEVIATION = 4, 5.0
 #: Letters of a word's stem.
 STEM = 4
 RIDGE = 1e-4
-FAIRNESS = 1.0
+FAIRNESS = 10.0
 STEPS = 300
 
 #: Terms that name a group, each with the one that takes its place.
@@ -52,11 +52,11 @@ _find_words = re.compile(r"[^\W_]+").findall
 
 
 def features(text: str | None) -> set[str]:
-    """The distinct words of a text, and the stems of longer ones with a star."""
+    """The distinct words of a text, and the stems of longer ones with a star; group terms have no stem."""
     if not text:
         return set()
     words = set(_find_words(text.lower()))
-    return words.union([w[:STEM] + "*" for w in words if len(w) > STEM])
+    return words.union([w[:STEM] + "*" for w in words if len(w) > STEM and w not in SWAPS])
 
 
 def telling(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray) -> np.ndarray:
