@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
-_DATE_OR_TS_RE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+_DATE_RE = r"^\d{4}-\d{2}-\d{2}\z"
+_DATE_OR_TS_RE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 # Look-back lengths in days of the named dashboard periods; unknown names use 30.
 PERIOD_DAYS = {"7d": 7, "30d": 30, "90d": 90, "1y": 365}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import clean_transactions
 from tillsight.schemas import TRANSACTIONS
+from tillsight.sources.tables import if_stored
 
 
 def _log_dir(path: str) -> str:
@@ -26,11 +27,8 @@ def _log_dir(path: str) -> str:
 
 def committed_batches(spark: SparkSession, path: str) -> list[str]:
     """Folders of the committed batches of the stored table at ``path``."""
-    try:
-        rows = spark.read.text(_log_dir(path)).collect()
-    except Exception:
-        return []
-    return sorted({r[0].strip() for r in rows if r[0].strip()})
+    log = if_stored(lambda: spark.read.text(_log_dir(path)))
+    return sorted({r[0].strip() for r in log.collect() if r[0].strip()}) if log is not None else []
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:

@@ -100,7 +100,7 @@ def running_total(
 def global_row_number(df: DataFrame, keys: list[SortKey], out: str = "rank", rows_per_range: int = 250_000, materialized: bool = False) -> DataFrame:
     """Add ``out`` = 1, 2, ... in ``keys`` order over the whole frame (keys must be a total order)."""
     with_one = df.withColumn("_one", F.lit(1).cast("long"))
-    return running_total(with_one, keys, "_one", out, rows_per_range, materialized=materialized).drop("_one").withColumn(out, F.col(out).cast("int"))
+    return running_total(with_one, keys, "_one", out, rows_per_range, materialized=materialized).drop("_one")
 
 
 def budget_prefix(

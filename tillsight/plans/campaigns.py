@@ -14,7 +14,7 @@ from tillsight.plans.common import AS_OF, all_ctes, campaign_log, clean_cust, cl
 from tillsight.schemas import MONEY
 from tillsight.session import run_dir, store_dir
 from tillsight.sources.store import replace_table
-from tillsight.sources.tables import require_columns
+from tillsight.sources.tables import if_stored, require_columns
 
 SCHEDULE_START = dt.date(2025, 1, 6)
 PORTFOLIO_BUDGET = 10000
@@ -103,11 +103,8 @@ def segment_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
     plan.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     store = store_dir(spark, "campaigns")
-    try:
-        stored_ids = spark.read.parquet(f"{store}/planned").select("campaign_id")
-        new = staged.join(stored_ids, "campaign_id", "left_anti")
-    except Exception:
-        new = staged
+    planned = if_stored(lambda: spark.read.parquet(f"{store}/planned"))
+    new = staged if planned is None else staged.join(planned.select("campaign_id"), "campaign_id", "left_anti")
     new.write.mode("append").parquet(f"{store}/planned")
     staged.agg(
         F.max("cumulative_cost").alias("budget_used"), F.sum("expected_roi").alias("expected_return"), F.count(F.lit(1)).alias("campaigns")

@@ -67,15 +67,10 @@ def kmeans_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign customers to the nearest centre of the saved segmentation model.
 
-    The model is the one :func:`kmeans_segmentation` saved; when the store
-    holds none yet, the segmentation runs first.
+    The model is the one :func:`kmeans_segmentation` saved; without one the
+    job fails.
     """
-    try:
-        model = CL.SegmentationModel.load(spark, model_path(spark))
-    except Exception:
-        kmeans_segmentation(spark, data_dir)
-        model = CL.SegmentationModel.load(spark, model_path(spark))
-    return model.assign(_features(spark, data_dir))
+    return CL.SegmentationModel.load(spark, model_path(spark)).assign(_features(spark, data_dir))
 
 
 def _stored_labels(spark: SparkSession, data_dir: str):

@@ -7,9 +7,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.schemas import ALERT_FEED, HEALTH_CHECKS
 from tillsight.session import store_dir
-from tillsight.sources.tables import read_table
+from tillsight.sources.tables import read_table, stream_table
 from tillsight.streaming import alerts as AL
 from tillsight.streaming import events as EV
 from tillsight.streaming.sinks import run_available
@@ -56,8 +55,7 @@ def alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The throttle as a stream over the alert feed, with per-key state and a checkpoint."""
     base = _store(spark, "alert_throttle", data_dir)
-    schema = EV.stream_schema(spark, data_dir, "alert_feed.parquet", ALERT_FEED)
-    alerts = spark.readStream.schema(schema).option("pathGlobFilter", "alert_feed.parquet").parquet(data_dir)
+    alerts = stream_table(spark, data_dir, "alert_feed")
     run_available(AL.stream_throttle(alerts).writeStream.format("parquet").option("path", f"{base}/out").outputMode("append"), f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/out")
 
@@ -70,8 +68,7 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_streaks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure streaks as a stream with one counter per component."""
     base = _store(spark, "failure_streaks", data_dir)
-    schema = EV.stream_schema(spark, data_dir, "health_checks.parquet", HEALTH_CHECKS)
-    checks = spark.readStream.schema(schema).option("pathGlobFilter", "health_checks.parquet").parquet(data_dir)
+    checks = stream_table(spark, data_dir, "health_checks")
     run_available(AL.stream_failure_streaks(checks).writeStream.format("parquet").option("path", f"{base}/out").outputMode("append"), f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/out")
 

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import calendar_season
-from tillsight.schemas import EVENT_LINES
+from tillsight.sources.tables import stream_table
 from tillsight.streaming.sinks import latest_per_key, run_available, upsert_by_batch
 
-EVENT_JSON = "customer_id string, event_type string, timestamp string, properties map<string,string>, session_id string, source string"
-ISO_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
+EVENT_JSON = "customer_id variant, event_type variant, timestamp string, properties map<string,string>, session_id string, source string"
+ISO_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
 EVENT_COLUMNS = ["offset", "customer_id", "event_type", "event_time", "properties", "session_id", "source"]
 LATENESS = "1 hour"
 
@@ -28,24 +28,27 @@ def parse_events(lines: DataFrame) -> DataFrame:
     read as UTC) and an object of properties.  source defaults to "api".
     """
     j = F.from_json(F.col("line"), EVENT_JSON, {"mode": "PERMISSIVE"})
-    p = lines.select("offset", j.alias("e"))
+    # The parser reads one JSON value and ignores what follows it.
+    ended = F.rtrim("line").endswith("}")
+    p = lines.select("offset", j.alias("e"), ended.alias("ended"))
     ts = F.col("e.timestamp")
     # The text is UTC with or without a trailing Z; parse it with an explicit offset so the
     # result does not depend on the session time zone.
-    event_time = F.try_to_timestamp(
-        F.concat(F.regexp_replace(ts, "Z$", ""), F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
-    )
+    event_time = F.concat(F.regexp_replace(ts, "Z$", ""), F.lit("+00:00")).try_cast("timestamp")
+    is_text = lambda field: F.coalesce(F.schema_of_variant(f"e.{field}") == "STRING", F.lit(False))
+    text = lambda field: F.try_variant_get(f"e.{field}", "$", "string").alias(field)
     valid = (
         F.col("e").isNotNull()
-        & F.col("e.customer_id").isNotNull()
-        & F.col("e.event_type").isNotNull()
+        & F.col("ended")
+        & is_text("customer_id")
+        & is_text("event_type")
         & F.col("e.properties").isNotNull()
         & F.coalesce(ts.rlike(ISO_TS), F.lit(False))
     )
     return p.where(valid).select(
         "offset",
-        F.col("e.customer_id").alias("customer_id"),
-        F.col("e.event_type").alias("event_type"),
+        text("customer_id"),
+        text("event_type"),
         event_time.alias("event_time"),
         F.col("e.properties").alias("properties"),
         F.col("e.session_id").alias("session_id"),
@@ -53,29 +56,13 @@ def parse_events(lines: DataFrame) -> DataFrame:
     ).where(F.col("event_time").isNotNull())
 
 
-def stream_schema(spark: SparkSession, folder: str, file_name: str, default):
-    """Schema of the landed files (time stamps may be stored with or without a time zone)."""
-    try:
-        return spark.read.parquet(f"{folder.rstrip('/')}/{file_name}").schema
-    except Exception:
-        return default
-
-
-def line_stream(spark: SparkSession, folder: str, file_name: str = "event_lines.parquet", files_per_trigger: int | None = None) -> DataFrame:
-    """The landed event-line files of ``folder`` as a stream."""
-    reader = spark.readStream.schema(stream_schema(spark, folder, file_name, EVENT_LINES)).option("pathGlobFilter", file_name)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
-
-
-def ingest_events(spark: SparkSession, folder: str, table_path: str, checkpoint: str, file_name: str = "event_lines.parquet") -> DataFrame:
+def ingest_events(spark: SparkSession, folder: str, table_path: str, checkpoint: str, name: str = "event_lines") -> DataFrame:
     """Stream the feed into a Parquet events table with a checkpoint; return the table.
 
     The file sink commits each micro-batch with its checkpoint, so a restart
     neither loses nor repeats lines.
     """
-    events = parse_events(line_stream(spark, folder, file_name))
+    events = parse_events(stream_table(spark, folder, name))
     run_available(events.writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint)
     return spark.read.parquet(table_path).select(*EVENT_COLUMNS)
 
@@ -95,7 +82,7 @@ def window_metrics(events: DataFrame, minutes: int = 5) -> DataFrame:
 
 def stream_window_metrics(spark: SparkSession, folder: str, out: str, checkpoint: str, minutes: int = 5) -> DataFrame:
     """Windowed metrics of the feed as a stream with a one-hour watermark; final value per window."""
-    events = parse_events(line_stream(spark, folder)).withWatermark("event_time", LATENESS)
+    events = parse_events(stream_table(spark, folder, "event_lines")).withWatermark("event_time", LATENESS)
     agg = window_metrics(events, minutes)
     run_available(agg.writeStream.outputMode("update").foreachBatch(upsert_by_batch(out)), checkpoint)
     return latest_per_key(spark, out, ["window_start", "event_type"], agg.schema)
@@ -171,7 +158,7 @@ def stream_threshold_alerts(spark: SparkSession, folder: str, rules: DataFrame,
     rule window of delay, so no event late by an hour or less is dropped.
     """
     longest = rules.agg(F.max("window_minutes")).first()[0] or 0
-    events = parse_events(line_stream(spark, folder))
+    events = parse_events(stream_table(spark, folder, "event_lines"))
     paired = rule_events(events, rules).withWatermark("window_start", f"{60 + int(longest)} minutes")
     values = rule_window_values(paired)
     run_available(values.writeStream.outputMode("update").foreachBatch(upsert_by_batch(out)), checkpoint)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillsight.sources.tables import if_stored
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop."""
@@ -31,9 +33,8 @@ def upsert_by_batch(path: str):
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
     """The row of the latest micro-batch for every key."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    df = if_stored(lambda: spark.read.parquet(path))
+    if df is None:
         return spark.createDataFrame([], schema)
     w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch")
