@@ -114,6 +114,22 @@ def period_start(d: Column, grain: str) -> Column:
     return d
 
 
+def merchant_trend(tx: DataFrame) -> DataFrame:
+    """Revenue, customers and growth over the calendar month before, per merchant and month.
+
+    Growth is 0 where the merchant had no revenue in the month before.
+    """
+    month = F.trunc("transaction_date", "month").alias("month_start")
+    monthly = tx.where(F.col("merchant").isNotNull()).groupBy("merchant", month).agg(
+        F.sum("amount").cast(MONEY).alias("revenue"), F.count_distinct("customer_id").alias("customers")
+    )
+    # One row per month, so a merchant's window stays small however much it sells.
+    by_month = Window.partitionBy("merchant").orderBy("month_start")
+    follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
+    before, now = F.lag("revenue").over(by_month).cast("double"), F.col("revenue").cast("double")
+    return monthly.withColumn("growth_pct", F.when(follows, 100 * (now - before) / before).otherwise(0.0))
+
+
 def revenue_trend(tx: DataFrame, grain: str = "week") -> DataFrame:
     """Revenue, mean ticket, transactions, customers and merchants per period."""
     g = tx.groupBy(period_start(F.col("transaction_date"), grain).alias("period_start")).agg(

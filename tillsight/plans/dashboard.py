@@ -48,6 +48,21 @@ FROM clean_tx GROUP BY 1
 """
 
 
+def merchant_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, customers and month-over-month growth per merchant and month."""
+    return A.merchant_trend(clean_tx(spark, data_dir))
+
+
+MERCHANT_TREND_SQL = CTE + """, monthly AS (
+  SELECT merchant, date_trunc('month', transaction_date)::DATE AS month_start, CAST(sum(amount) AS DECIMAL(18,2)) AS revenue,
+         count(DISTINCT customer_id) AS customers
+  FROM clean_tx WHERE merchant IS NOT NULL GROUP BY ALL
+)
+SELECT m.*, coalesce(100 * (m.revenue::DOUBLE - p.revenue::DOUBLE) / p.revenue::DOUBLE, 0) AS growth_pct
+FROM monthly m LEFT JOIN monthly p ON p.merchant = m.merchant AND p.month_start = m.month_start - INTERVAL 1 MONTH
+"""
+
+
 def location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and activity per customer location, ranked by revenue."""
     return A.location_metrics(clean_tx(spark, data_dir), clean_cust(spark, data_dir))
