@@ -76,14 +76,15 @@ def fit(texts: list[str], toxic: np.ndarray, fairness: float = FAIRNESS) -> dict
     # Texts become lists of numbers at once; the words themselves are kept only once.
     seen: dict[str, int] = {"": 0} | {w: i for i, w in enumerate(SWAPS, 1)}
     held = [np.array([0, *(seen.setdefault(w, len(seen)) for w in sorted(features(t)))], np.int32) for t in texts]
-    rows, columns = np.repeat(np.arange(len(held)), [len(h) for h in held]), np.concatenate(held)
+    rows, columns = np.repeat(np.arange(len(held), dtype=np.int32), [len(h) for h in held]), np.concatenate(held)
     own = np.arange(len(SWAPS) + 1)
     chosen = np.r_[own, [f for f in telling(rows, columns, toxic) if f >= len(own)]].astype(np.int64)
     place = np.full(len(seen), -1)
     place[chosen] = np.arange(len(chosen))
     words = list(seen)
     index = {words[f]: i for i, f in enumerate(chosen)}
-    rows, columns = rows[place[columns] >= 0], place[columns[place[columns] >= 0]]
+    known = place[columns] >= 0
+    rows, columns = rows[known], place[columns[known]]
     # A counterfactual differs from its text by the named groups and those in their place.
     other = np.array([0, *(index[SWAPS[w]] for w in SWAPS)])
     named = (columns > 0) & (columns < len(own))
