@@ -29,9 +29,10 @@ ship_by_value(__name__)
 
 SAMPLE = 20_000
 #: Vectors per cell on average, and the most centroids per half.
-PER_CELL, MOST_CENTROIDS = 50, 1000
-#: Vectors that a query is compared with at least.
-CANDIDATES = 4000
+PER_CELL, MOST_CENTROIDS = 350, 1000
+#: Share of all vectors that a query is compared with at least.  Vectors without clear
+#: clusters need over half for a recall of 0.9; clustered ones do with far less.
+CANDIDATES = 0.6
 #: Vectors of a cell that one task holds.
 BLOCK = 5000
 
@@ -132,7 +133,7 @@ def _compare(k: int) -> Callable:
     return run
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, candidates: int = CANDIDATES) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, candidates: float = CANDIDATES) -> DataFrame:
     """The ``k`` nearest of ``vectors`` for every row of ``queries``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both have ``vec_id`` and ``embedding``.  Rows with the query's own id are
@@ -163,7 +164,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, candidates: int
 
     asked = materialize(usable(queries).where(F.size("vector") == usual["length"]).distinct())
     searches = asked.groupBy("key").agg(F.first("vector").alias("vector"), F.count(F.lit(1)).alias("queries"))
-    probes = searches.select("key", "vector").mapInPandas(_probe(index, candidates), "key string, vector array<double>, cell long")
+    probes = searches.select("key", "vector").mapInPandas(_probe(index, int(candidates * n) + 1), "key string, vector array<double>, cell long")
     blocks = {c: -(-size // BLOCK) for c, size in index.sizes.items() if size > BLOCK}
     parts = F.coalesce(F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])[F.col("cell")], F.lit(1)) if blocks else F.lit(1)
     parted = filed.withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("long"))
