@@ -1,14 +1,10 @@
 """Global running totals and row numbers without a single-partition window.
 
 A window ordered over the whole table runs on one core.  Here the rows are
-cut into ranges of the full sort key (ties broken by a unique id), each
-range is numbered or summed by a window partitioned by range, and the
-totals of the earlier ranges are added as an offset.  Range boundaries come
-from a bounded sample collected once, so the range of a row is a fixed
-function of its key: re-running a lost task gives the same answer.
-
-Only bounded data reaches the driver: the sample of boundary keys and one
-total per range.
+dealt to range partitions of the full sort key (ties broken by a unique id)
+and stored, each range is numbered or summed by a window of its own, and the
+totals of the earlier ranges are added.  The number of ranges grows with the
+rows, so no task does.
 """
 
 from __future__ import annotations
@@ -34,67 +30,32 @@ class SortKey:
         return c.desc_nulls_last() if self.descending else c.asc_nulls_last()
 
 
-def _after(keys: list[SortKey], boundary: tuple) -> Column:
-    """True when a row sorts strictly after ``boundary`` under ``keys``."""
-    cond = F.lit(False)
-    # Build lexicographic comparison from the last key backwards.
-    for key, value in reversed(list(zip(keys, boundary))):
-        c = F.col(key.column)
-        lit = F.lit(value)
-        beyond = (c < lit) if key.descending else (c > lit)
-        cond = beyond | ((c == lit) & cond)
-    return cond
-
-
-def _range_ids(df: DataFrame, keys: list[SortKey], rows_per_range: int, seed: int) -> tuple[DataFrame, int]:
-    n = df.count()
-    ranges = max(1, min(256, -(-n // max(1, rows_per_range))))
+def _in_ranges(df: DataFrame, keys: list[SortKey], rows_per_range: int) -> tuple[DataFrame, int]:
+    """``df`` stored in ranges of the sort key, which ``_range`` numbers in order."""
+    ranges = max(1, -(-df.count() // max(1, rows_per_range)))
     if ranges == 1:
         return df.withColumn("_range", F.lit(0)), 1
-    fraction = min(1.0, (ranges * 64) / n)
-    sample = (
-        df.select(*[k.column for k in keys])
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .orderBy(*[k.order() for k in keys])
-        .collect()
-    )
-    step = max(1, len(sample) // ranges)
-    boundaries = [tuple(r) for r in sample[step::step]][: ranges - 1]
-    range_id = sum((F.when(_after(keys, b), 1).otherwise(0) for b in boundaries), F.lit(0))
-    return df.withColumn("_range", range_id), len(boundaries) + 1
+    return materialize(df.repartitionByRange(ranges, *[k.order() for k in keys]).withColumn("_range", F.spark_partition_id())), ranges
 
 
 def running_total(
-    df: DataFrame,
-    keys: list[SortKey],
-    value: str,
-    out: str,
-    rows_per_range: int = 250_000,
-    seed: int = 17,
-    materialized: bool = False,
+    df: DataFrame, keys: list[SortKey], value: str, out: str, rows_per_range: int = 250_000, materialized: bool = False
 ) -> DataFrame:
     """Add ``out`` = cumulative sum of ``value`` in ``keys`` order (keys must be a total order).
 
-    The input is read several times (count, boundary sample, range totals,
-    rows), so it is first materialised once unless ``materialized``.
+    The input is read several times (count, boundary sample, rows), so it is
+    first materialised once unless ``materialized``.
     """
-    if not materialized:
-        df = materialize(df)
-    ranged, count = _range_ids(df, keys, rows_per_range, seed)
+    ranged, ranges = _in_ranges(df if materialized else materialize(df), keys, rows_per_range)
     window = Window.partitionBy("_range").orderBy(*[k.order() for k in keys]).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn(out, F.sum(value).over(window))
-    if count == 1:
+    if ranges == 1:
         return local.drop("_range")
-    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_t")).collect()
-    by_range = {r["_range"]: r["_t"] for r in totals}
-    offsets, acc = [], None
-    for i in range(count):
-        offsets.append(acc if acc is not None else 0)
-        t = by_range.get(i)
-        if t is not None:
-            acc = t if acc is None else acc + t
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
-    return local.withColumn(out, (F.col(out) + offset).cast(local.schema[out].dataType)).drop("_range")
+    # One row per range: few enough to add up in order in one task.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.sum(value).alias("_total")).select("_range", F.sum("_total").over(earlier).alias("_before"))
+    total = F.col(out) + F.coalesce("_before", F.lit(0))
+    return local.join(offsets, "_range").withColumn(out, total.cast(local.schema[out].dataType)).drop("_range", "_before")
 
 
 def global_row_number(df: DataFrame, keys: list[SortKey], out: str = "rank", rows_per_range: int = 250_000, materialized: bool = False) -> DataFrame:
@@ -117,10 +78,17 @@ def budget_prefix(
     non-negative costs the running total only grows, so that prefix is
     exactly the rows whose running total is within budget.  Negative or
     null costs are rejected.
+
+    Costs are first summed per value of the first key.  They tell at which
+    value the budget ends, and no row after that value is stored or ordered.
     """
-    df = materialize(df)
-    bad = df.where(F.col(cost).isNull() | (F.col(cost) < 0)).limit(1).count()
-    if bad:
+    first = keys[0]
+    bad = F.count_if(F.col(cost).isNull() | (F.col(cost) < 0))
+    levels = materialize(df.groupBy(first.column).agg(F.sum(cost).alias("_cost"), bad.alias("_bad")))
+    if levels.where("_bad > 0").limit(1).count():
         raise InvalidInputError(f"{cost} must be non-negative and present for a budgeted selection")
-    with_total = running_total(df, keys, cost, running, rows_per_range, materialized=True)
-    return with_total.where(F.col(running) <= F.lit(budget))
+    spent = running_total(levels, [first], "_cost", "_spent", rows_per_range, materialized=True)
+    end = spent.where(F.col("_spent") > F.lit(budget)).orderBy(first.order()).select(first.column).first()
+    if end is not None and end[0] is not None:
+        df = df.where(F.col(first.column) >= F.lit(end[0]) if first.descending else F.col(first.column) <= F.lit(end[0]))
+    return running_total(df, keys, cost, running, rows_per_range).where(F.col(running) <= F.lit(budget))
