@@ -42,7 +42,7 @@ THRESHOLD = 80
 MARGIN = 0.15
 #: Members of a band, and shingles of a family, that one block holds.
 BAND_BLOCK = 20_000
-FAMILY_BLOCK = 4_000_000
+FAMILY_BLOCK = 2_000_000
 #: Counted as so many shingles more per text, to bound the texts in a block.
 TEXT_COST = 2_000
 
@@ -197,7 +197,7 @@ def overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
         n = len(np.intersect1d(*sets, assume_unique=True))
         return np.array([[sizes[0], n], [n, sizes[1]]], np.int64)
     _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rows, shared = np.repeat(np.arange(len(sets)), sizes), counts > 1
+    rows, shared = np.repeat(np.arange(len(sets), dtype=np.int32), sizes), counts > 1
     keep = shared[columns]
     rows, columns = rows[keep], (np.cumsum(shared) - 1)[columns[keep]]
     order = np.argsort(columns, kind="stable")
