@@ -60,6 +60,26 @@ def test_etl_summary_matches_clean_tables(spark, sf0001):
     assert 1 <= row["segments_created"] <= 10
 
 
+def test_failed_etl_run_leaves_the_published_versions(spark, sf0001, monkeypatch):
+    from tillsight.session import store_dir
+    from tillsight.sources.store import current_versions
+
+    pipeline.etl_run(spark, sf0001)
+    before = current_versions(spark, store_dir(spark, "warehouse"))
+    loads = spark.read.parquet(before["transaction_loads"]).agg(F.sum("rows_read"), F.sum("rows_loaded")).first()
+    kept, rejected = (spark.read.parquet(before[t]).count() for t in ("transactions", "rejected_transactions"))
+    assert tuple(loads) == (kept + rejected, kept)
+    assert CL.SegmentationModel.load(spark, before["segmentation_model"]).centres
+
+    def fail(*_):
+        raise RuntimeError("stopped on purpose")
+
+    monkeypatch.setattr(pipeline.R, "similar_customers", fail)
+    with pytest.raises(RuntimeError):
+        pipeline.etl_run(spark, sf0001)
+    assert current_versions(spark, store_dir(spark, "warehouse")) == before
+
+
 def test_scores_are_the_same_in_batch_and_stream(spark, sf0001, tmp_path):
     rows = PM.training_features(spark, sf0001)
     model = M.fit(M.gbt_pipeline(PM.FEATURES, 10, 3, 0.1), rows)

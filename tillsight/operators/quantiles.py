@@ -7,7 +7,7 @@ wanted rank; one pass counts the values below each bracket and one pass
 returns the distinct values inside the brackets with their counts.  The
 brackets are sized to about ``window`` ranks however large n is, so only
 bounded data reaches the driver.  Several columns and ranks share the same
-four jobs.
+jobs, which read a stored copy of just these columns.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.session import materialize
+
 
 def _values_at_ranks(df: DataFrame, requests: list[tuple[str, int]], counts: dict[str, int], window: int) -> dict[tuple[str, int], float]:
     """Exact value at each (column, 0-based rank) of the sorted non-null values."""
@@ -73,6 +75,7 @@ def _counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
 
 def exact_quantiles(df: DataFrame, wanted: dict[str, list[float]], window: int = 20000) -> dict[str, dict[float, float | None]]:
     """Quantiles by linear interpolation between order statistics at p * (n - 1), per column."""
+    df = materialize(df.select(*wanted))
     counts = _counts(df, list(wanted))
     plan = {}
     requests = set()
@@ -99,6 +102,7 @@ def exact_quantiles(df: DataFrame, wanted: dict[str, list[float]], window: int =
 
 def lower_rank_quantiles(df: DataFrame, column: str, ps: list[float], window: int = 20000) -> dict[float, float | None]:
     """The value at 0-based rank floor(p * (n - 1)) for each p."""
+    df = materialize(df.select(column))
     n = _counts(df, [column])[column]
     if n == 0:
         return {p: None for p in ps}
