@@ -94,10 +94,10 @@ def clean_tx_cte(as_of: str = "2025-01-01") -> str:
 EMAIL_RE = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
 
 
-def clean_cust_cte() -> str:
-    """``clean_cust AS (...)``: the clean customers rule in DuckDB."""
+def clean_cust_cte(name: str = "clean_cust", where: str = "WHERE rn = 1", more: str = "") -> str:
+    """``clean_cust AS (...)``: the clean customers rule in DuckDB; without ``where`` it keeps all lines."""
     age = f"TRY_CAST({sql_strip('age')} AS DOUBLE)"
-    return f"""clean_cust AS (
+    return f"""{name} AS (
   SELECT customer_id,
          {sql_strip('first_name')} AS first_name,
          {sql_strip('last_name')} AS last_name,
@@ -105,9 +105,9 @@ def clean_cust_cte() -> str:
          {sql_date('registration_date', allow_time=False)} AS registration_date,
          CASE WHEN {age} = floor({age}) AND {age} BETWEEN 18 AND 100 THEN CAST({age} AS INTEGER) END AS age,
          gender,
-         {sql_strip('location')} AS location
+         {sql_strip('location')} AS location{more}
   FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY batch_file, line_no) AS rn FROM customer_records)
-  WHERE rn = 1
+  {where}
 )"""
 
 
