@@ -123,18 +123,37 @@ def test_classifier_metrics_exact(spark):
     assert m["accuracy"] == pytest.approx(acc)
 
 
-def test_cross_validated_accuracy_on_a_small_grid(spark):
+def test_cross_validation_picks_and_trains_the_best_setting(spark):
     rnd = random.Random(5)
     rows = [(f"T{i:04d}", float(rnd.random()), float(rnd.random()), 0.0) for i in range(200)]
-    rows = [(t, a, b, c, 1 if a > 0.5 else 0) for t, a, b, c in rows]
+    rows = [(t, a, b, c, int((a > 0.5) != (b > 0.5))) for t, a, b, c in rows]
     df = spark.createDataFrame(rows, "transaction_id string, amount double, cat_count double, recency_days double, label int")
-    feats = ["amount", "cat_count", "recency_days"]
-    settings = [("random_forest", "a", M.forest_pipeline(feats, 5, 3)), ("random_forest", "b", M.forest_pipeline(feats, 5, 1)), ("gradient_boosting", "c", M.gbt_pipeline(feats, 5, 2, 0.1))]
-    out = {r["setting"]: r for r in M.cross_validated_accuracy(df, settings, folds=3).collect()}
-    assert out["a"]["mean_accuracy"] > 0.9
-    assert sum(r["is_best"] for r in out.values() if r["model"] == "random_forest") == 1
-    assert out["c"]["is_best"]
-    assert len(M.search_settings(feats)) == 135
+    pipeline = M.forest_pipeline(["amount", "cat_count", "recency_days"], trees=5)
+    means, best = M.cross_validated(df, pipeline, [{pipeline.getStages()[-1].maxDepth: depth} for depth in (1, 5)], folds=3)
+    assert means[1] > max(0.85, means[0])
+    assert best.stages[-1].getMaxDepth() == 5 and M.score(best, df).where("predicted = label").count() > 180
+    assert [len(grid) for _, grid in M.search_grids(["amount"]).values()] == [4, 2]
+
+
+def test_spend_forecast_ranks_customers_and_does_not_know_its_answer(spark):
+    import datetime as dt
+
+    from tillsight.operators.forecast import forecast_spend
+
+    rnd, cutoff = random.Random(8), dt.date(2024, 9, 30)
+    rows = []
+    for c in range(300):
+        rate = rnd.choice([1, 2, 4, 8])
+        rows += [(f"C{c}", cutoff + dt.timedelta(rnd.randint(-360, 90)), rnd.randint(5, 50)) for _ in range(5 * rate)]
+    rows += [("new", cutoff + dt.timedelta(1), 10), ("C7", cutoff, 5)]
+    table = lambda more: spark.createDataFrame(rows + more, "customer_id string, transaction_date date, amount int").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    got = forecast_spend(table([]), cutoff)[0].toPandas().set_index("customer_id").astype(float)
+    assert len(got) == 300 and (got["predicted_spend"] >= 0).all()
+    assert got["predicted_spend"].rank().corr(got["actual_spend"].rank()) > 0.5
+    assert got["predicted_spend"].mean() == pytest.approx(got["actual_spend"].mean(), rel=0.3)
+    changed = forecast_spend(table([("C7", cutoff + dt.timedelta(5), 90_000)]), cutoff)[0].where("customer_id = 'C7'").first()
+    assert changed.actual_spend > 90_000 and changed.predicted_spend == pytest.approx(got.loc["C7", "predicted_spend"], rel=1e-6)
+    assert forecast_spend(table([]).limit(0), cutoff)[0].count() == 0
 
 
 def test_category_shares_wide(spark):
