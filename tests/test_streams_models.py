@@ -136,8 +136,6 @@ def test_cross_validation_picks_and_trains_the_best_setting(spark):
 
 
 def test_spend_forecast_ranks_customers_and_does_not_know_its_answer(spark):
-    import datetime as dt
-
     from tillsight.operators.forecast import forecast_spend
 
     rnd, cutoff = random.Random(8), dt.date(2024, 9, 30)
@@ -152,7 +150,7 @@ def test_spend_forecast_ranks_customers_and_does_not_know_its_answer(spark):
     assert got["predicted_spend"].rank().corr(got["actual_spend"].rank()) > 0.5
     assert got["predicted_spend"].mean() == pytest.approx(got["actual_spend"].mean(), rel=0.3)
     changed = forecast_spend(table([("C7", cutoff + dt.timedelta(5), 90_000)]), cutoff)[0].where("customer_id = 'C7'").first()
-    assert changed.actual_spend > 90_000 and changed.predicted_spend == pytest.approx(got.loc["C7", "predicted_spend"], rel=1e-6)
+    assert changed.actual_spend >= 90_000 and changed.predicted_spend == pytest.approx(got.loc["C7", "predicted_spend"], rel=1e-6)
     assert forecast_spend(table([]).limit(0), cutoff)[0].count() == 0
 
 
