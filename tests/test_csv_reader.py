@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tillsight.errors import EmptyInputError, MissingColumnsError
-from tillsight.sources.files import load_folder, read_csv_typed
+from tillsight.sources.files import read_csv_typed
+from tillsight.sources.folders import load_folder
 
 SCHEMA = StructType().add("id", "string").add("amount", "double").add("note", "string")
 
@@ -15,8 +16,6 @@ def test_quotes_line_breaks_and_extra_columns(spark, tmp_path):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         [("1", 2.5, "two\nlines"), ("2", None, 'a "quoted" word'), (None, None, None), ("3", None, " padded "), ("id", None, None)], key=str
     )
-    loaded = load_folder(spark, str(tmp_path), SCHEMA, SCHEMA, ("id",), ("id",))
-    assert list(loaded) == ["transactions"] and loaded["transactions"].count() == 5
     with pytest.raises(MissingColumnsError):
         read_csv_typed(spark, str(tmp_path), SCHEMA, ("amount",))
 
@@ -24,3 +23,17 @@ def test_quotes_line_breaks_and_extra_columns(spark, tmp_path):
 def test_missing_folder(spark, tmp_path):
     with pytest.raises(EmptyInputError):
         read_csv_typed(spark, str(tmp_path / "none"), SCHEMA, ("id",))
+
+
+def test_folder_routes_files_by_name_and_skips_the_rest(spark, tmp_path):
+    # Made up rows and files.
+    (tmp_path / "Transactions_1.csv").write_text('merchant,amount,category,transaction_date,customer_id,transaction_id\n"A ""x""\ny",2.5,c,2024-01-01,C1,T1\n')
+    (tmp_path / "customer_transaction.json").write_text('[{"transaction_id": "T2", "customer_id": "", "transaction_date": "d", "amount": 1, "category": "c", "merchant": " m "}]\n')
+    (tmp_path / "customers.csv").write_text("customer_id,email\nC1,e\n")
+    (tmp_path / "customers.json").write_text('{"customer_id": "C1"\n')
+    (tmp_path / "customers_empty.csv").write_text("")
+    (tmp_path / "other.csv").write_text("customer_id\nC1\n")
+    tables, skipped = load_folder(spark, str(tmp_path))
+    assert {(r.transaction_id, r.customer_id, r.amount, r.merchant) for r in tables["transactions"].collect()} == {("T1", "C1", 2.5, 'A "x"\ny'), ("T2", None, 1.0, " m ")}
+    assert tables["customers"].count() == 0
+    assert {r.file.rsplit("/", 1)[-1]: r.reason for r in skipped.collect()} == {"customers.csv": "lacks first_name, last_name", "customers.json": "unreadable", "customers_empty.csv": "no rows"}
