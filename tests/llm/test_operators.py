@@ -190,6 +190,18 @@ def test_packed_windows_hold_no_conflict(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_spreads_large_sources(spark):
+    sizes = np.random.default_rng(8).integers(1, 25, 4000)
+    # Twenty sources hold 2.5% of the documents each, and one the other half.
+    source_of = [f"s{i % 40}" if i % 40 < 20 else "hot" for i in range(len(sizes))]
+    docs = spark.createDataFrame([(i, int(s), source_of[i], None) for i, s in enumerate(sizes)], "doc_id long, size long, source string, cluster long")
+    got = packing.pack_documents(docs, capacity=100).collect()
+    held = Counter((r.window_id, source_of[r.doc_id]) for r in got)
+    assert {source for (_, source), n in held.items() if n > 1} == {"hot"}
+    # The hot source opens no windows of its own.
+    assert len({r.window_id for r in got}) < 1.1 * sizes.sum() / 100
+
+
 def test_toxicity_holds_out_and_ignores_groups(spark):
     rng = np.random.default_rng(6)
     # Made up sentences; the insult decides, and one group is named more often in toxic ones.

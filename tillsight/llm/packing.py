@@ -7,8 +7,8 @@ search starts at the windows with exactly enough room and goes on to roomier
 ones until one is compatible; if none is, a new window opens.
 
 - Two documents of the same duplicate cluster never share a window.
-- Two documents of the same source do not either, unless the source holds so
-  large a share of all words that it cannot be spread.
+- Two documents of the same source do not either, unless the source has more
+  documents than there are windows to hold them.
 
 A document longer than a window fills windows of its own; its last part is
 packed with others.  Documents are dealt evenly to tasks, each with windows of
@@ -99,21 +99,23 @@ def pack_task(capacity: int, shared_sources: frozenset):
     return pack
 
 
-def pack_documents(docs: DataFrame, capacity: int = 4096, shared_share: float = 0.02) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 4096) -> DataFrame:
     """One row per part of a document: its number, size and ``window_id``.
 
     ``docs`` has ``doc_id``, ``size``, ``source`` and ``cluster`` (a long; null
     means no duplicates).  A document of size 0 or null has one part and no
-    window.  Sources with at least ``shared_share`` of all sizes, of which
-    there are at most ``1 / shared_share``, may repeat within a window.
+    window.  A source may repeat within a window only if it has more documents
+    than the fewest windows that hold all; there are less than ``capacity`` such.
     """
     size = F.greatest(F.coalesce("size", F.lit(0)), F.lit(0)).cast("long")
     source = F.xxhash64(F.coalesce("source", F.lit("")))
     # Without a cluster a document conflicts with none but those that share its bit by chance.
     cluster = F.coalesce("cluster", F.xxhash64("doc_id", "size", F.lit("alone")))
     narrow = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), size.alias("size"), source.alias("source_hash"), cluster.alias("cluster")))
-    n, total = narrow.agg(F.count(F.lit(1)), F.sum("size")).first()
-    by_source = narrow.groupBy("source_hash").agg(F.sum("size").alias("held")).where(F.col("held") >= shared_share * (total or 0))
-    shared = frozenset(r["source_hash"] for r in by_source.collect()) if total else frozenset()
-    dealt = narrow.repartition(max(1, -(-n // TASK_DOCS))).sortWithinPartitions(F.pmod("size", F.lit(capacity)).desc(), "cluster", "source_hash", "doc_id")
+    rest = F.pmod("size", F.lit(capacity))
+    n, total = narrow.agg(F.count(F.lit(1)), F.sum(rest)).first()
+    windows = -(-(total or 0) // capacity)
+    by_source = narrow.where(rest > 0).groupBy("source_hash").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > windows)
+    shared = frozenset(r["source_hash"] for r in by_source.collect())
+    dealt = narrow.repartition(max(1, -(-n // TASK_DOCS))).sortWithinPartitions(rest.desc(), "cluster", "source_hash", "doc_id")
     return dealt.mapInPandas(pack_task(capacity, shared), "doc_id long, part long, part_size long, window_id long")
