@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.llm import chat, credentials, exact_duplicates, licenses, mixing, near_duplicates, packing, token_counts, toxicity, vector_search
+from tillsight.llm import chat, credentials, exact_duplicates, jobs, licenses, mixing, near_duplicates, packing, token_counts, toxicity, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_tokens string, size string, kept string"
 LONG = " ".join(f"word{i % 977}" for i in range(30_000))
@@ -202,6 +202,19 @@ def test_packing_spreads_large_sources(spark):
     assert len({r.window_id for r in got}) < 1.1 * sizes.sum() / 100
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    # Made up texts: five near copies of each, all with different sources and some without an id.
+    texts = [" ".join(f"t{t}w{i}" for i in range(60)) + f" end{copy}" for t in range(8) for copy in range(5)]
+    rows = [(i if i % 10 < 5 else None, text, f"s{i}") for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = jobs.pack_document_windows(spark, str(tmp_path)).collect()
+    assert len(got) == len(texts)
+    held = Counter((r.window_id, r.doc_id // 5) for r in got if r.doc_id is not None)
+    assert max(held.values()) == 1
+    # All near copies fill five windows, each with one of every text.
+    assert sorted(Counter(r.window_id for r in got).values()) == [8] * 5
+
+
 def test_toxicity_holds_out_and_ignores_groups(spark):
     rng = np.random.default_rng(6)
     # Made up sentences; the insult decides, and one group is named more often in toxic ones.

@@ -58,9 +58,10 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_document_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The training window of every document's parts; equal texts never share a window."""
+    """The training window of every document's parts; texts that share at least 80% of their five-word shingles never share a window."""
     docs = _documents(spark, folder)
-    return packing.pack_documents(docs.select("doc_id", "source", mixing.size_of(F.col("text")).alias("size"), F.xxhash64("text").alias("cluster")))
+    sized = docs.select("doc_id", "source", mixing.size_of(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
+    return packing.pack_documents(near_duplicates.with_clusters(sized, docs))
 
 
 def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

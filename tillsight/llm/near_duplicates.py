@@ -233,7 +233,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = THRESHOLD)
     A text without words is linked with nothing.  A null ``doc_id`` counts only
     where no other is linked.
     """
-    return _grouped(docs, width, threshold).drop("text_hash")
+    return _grouped(docs, width, threshold).drop("text_hash", "cluster")
+
+
+def with_clusters(rows: DataFrame, docs: DataFrame, width: int = 5, threshold: int = THRESHOLD) -> DataFrame:
+    """``rows`` with the ``cluster`` of their text, a long that texts of ``docs`` share if they are linked.
+
+    ``rows`` has ``doc_id`` and ``text_hash``, the text's ``xxhash64``.  A text
+    without words has no cluster.
+    """
+    grouped = _grouped(docs, width, threshold).where(F.col("cluster").isNotNull())
+    clusters = materialize(grouped.groupBy("text_hash").agg(F.min("cluster").alias("cluster"), F.count(F.lit(1)).alias("copies")))
+    return attach(rows, clusters, "text_hash", "copies", ["cluster"], F.xxhash64("doc_id", "text_hash"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: int = THRESHOLD) -> DataFrame:
@@ -252,7 +263,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: int = THRES
 
 
 def _grouped(docs: DataFrame, width: int, threshold: int) -> DataFrame:
-    """The result of ``near_duplicates`` with the hash of each text."""
+    """The result of ``near_duplicates`` with the hash and the cluster of each text."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash"))
     signed = materialize(texts.mapInArrow(sign_task(width), "doc_id long, text_hash long, n_shingles long, set_key long, bands array<long>, sketch binary"))
     known = signed.where(F.col("set_key").isNotNull())
@@ -281,7 +292,7 @@ def _grouped(docs: DataFrame, width: int, threshold: int) -> DataFrame:
     first = linked.where(F.col("component") != F.col("set_key")).select("component").distinct()
     several = linked.join(first, "component").groupBy("component").agg(F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("members"))
     labelled = attach(linked, materialize(several), "component", "members", ["component_id"], F.col("set_key"))
-    groups = materialize(labelled.select("set_key", F.coalesce("component_id", "first_id").alias("component_id"), "copies"))
-    out = attach(signed.select("doc_id", "text_hash", "n_shingles", "set_key"), groups, "set_key", "copies", ["component_id"], F.xxhash64("doc_id", "set_key"))
+    groups = materialize(labelled.select("set_key", F.coalesce("component_id", "first_id").alias("component_id"), F.col("component").alias("cluster"), "copies"))
+    out = attach(signed.select("doc_id", "text_hash", "n_shingles", "set_key"), groups, "set_key", "copies", ["component_id", "cluster"], F.xxhash64("doc_id", "set_key"))
     component = F.coalesce("component_id", "doc_id")
-    return out.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return out.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "cluster")
