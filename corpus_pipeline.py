@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import exact_duplicates, mixing, near_duplicates, packing, toxicity
+from tillsight.llm import exact_duplicates, mixing, near_duplicates, packing, token_counts, toxicity
 from tillsight.session import remove_dir, run_dir
 from tillsight.sources.tables import read_table
 
@@ -37,8 +37,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training window of every document's parts; copies of a document never share one."""
-    sized = docs.select("doc_id", "source", mixing.size_of(F.col("text")).alias("size"), F.xxhash64("text").alias("cluster"))
+    """The training window, of 4,096 tokens, of every document's parts; copies of a document never share one."""
+    size = token_counts.token_count(F.col("text"), token_counts.load_ranks(token_counts.default_model()))
+    sized = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("cluster"))
     return packing.pack_documents(sized)
 
 

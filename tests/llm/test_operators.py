@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillsight.llm import chat, credentials, exact_duplicates, jobs, licenses, mixing, near_duplicates, packing, token_counts, toxicity, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_tokens string, size string, kept string"
@@ -215,6 +216,22 @@ def test_near_copies_are_packed_apart(spark, tmp_path):
     assert sorted(Counter(r.window_id for r in got).values()) == [8] * 5
 
 
+def test_windows_are_measured_in_tokens(spark, tmp_path):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    library = sentencepiece.SentencePieceProcessor(model_file=token_counts.default_model())
+    # Made up words of several tokens each.
+    texts = {i: " ".join(f"zq{i}x{k}" for k in range(40 * i)) for i in range(30)}
+    docs = spark.createDataFrame([(i, text, f"s{i}") for i, text in texts.items()], "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for packed in (jobs.pack_document_windows(spark, str(tmp_path)), corpus_pipeline.pack(spark, docs, str(tmp_path))):
+        sizes, room = Counter(), Counter()
+        for r in packed.collect():
+            sizes[r.doc_id] += r.part_size
+            room[r.window_id] += r.part_size
+        assert sizes == Counter({i: len(library.encode(text)) for i, text in texts.items()})
+        assert max(room.values()) <= 4096
+
+
 def test_toxicity_holds_out_and_ignores_groups(spark):
     rng = np.random.default_rng(6)
     # Made up sentences; the insult decides, and one group is named more often in toxic ones.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return token_counts.count_tokens(_documents(spark, folder), model)
+    return token_counts.count_tokens(_documents(spark, folder), token_counts.default_model())
 
 
 def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,9 +55,13 @@ def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_document_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The training window of every document's parts; texts that share at least 80% of their five-word shingles never share a window."""
+    """The training window, of 4,096 tokens, of every document's parts.
+
+    Texts that share at least 80% of their five-word shingles never share a window.
+    """
     docs = _documents(spark, folder)
-    sized = docs.select("doc_id", "source", mixing.size_of(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
+    size = token_counts.token_count(F.col("text"), token_counts.load_ranks(token_counts.default_model()))
+    sized = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_hash"))
     return packing.pack_documents(near_duplicates.with_clusters(sized, docs))
 
 

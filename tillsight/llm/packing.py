@@ -103,9 +103,10 @@ def pack_documents(docs: DataFrame, capacity: int = 4096) -> DataFrame:
     """One row per part of a document: its number, size and ``window_id``.
 
     ``docs`` has ``doc_id``, ``size``, ``source`` and ``cluster`` (a long; null
-    means no duplicates).  A document of size 0 or null has one part and no
-    window.  A source may repeat within a window only if it has more documents
-    than the fewest windows that hold all; there are less than ``capacity`` such.
+    means no duplicates); ``capacity`` has the unit of ``size``, such as tokens.
+    A document of size 0 or null has one part and no window.  A source may
+    repeat within a window only if it has more documents than the fewest
+    windows that hold all; there are less than ``capacity`` such sources.
     """
     size = F.greatest(F.coalesce("size", F.lit(0)), F.lit(0)).cast("long")
     source = F.xxhash64(F.coalesce("source", F.lit("")))

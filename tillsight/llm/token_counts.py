@@ -13,6 +13,7 @@ empty text is 0.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
@@ -32,6 +33,11 @@ SPACE = "▁"
 PLACE = (1 << 32) - 1
 
 
+def default_model() -> str:
+    """The model file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def load_ranks(model_file: str) -> dict[str, float]:
     """Merge rank of every ordinary piece of a SentencePiece model; the lowest merges first."""
     import sentencepiece
