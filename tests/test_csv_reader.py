@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,19 @@ def test_missing_folder(spark, tmp_path):
         read_csv_typed(spark, str(tmp_path / "none"), SCHEMA, ("id",))
 
 
+def test_json_over_several_lines_loads(spark, tmp_path):
+    # Made up rows and files.
+    row = lambda i: {"customer_id": f"C{i}", "first_name": "A", "last_name": "B\nC", "email": None}
+    (tmp_path / "customers array.json").write_text(json.dumps([row(1), row(2)], indent=2))
+    (tmp_path / "customer object.json").write_text(json.dumps(row(3), indent=2))
+    (tmp_path / "customers lines.json").write_text(f"{json.dumps(row(4))}\n{json.dumps([row(5), row(6)])}\n")
+    # A whole object before a broken line is not all of a file.
+    (tmp_path / "customers cut.json").write_text(json.dumps(row(7)) + '\n{"customer_id": ')
+    tables, skipped = load_folder(spark, str(tmp_path))
+    assert sorted((r.customer_id, r.last_name) for r in tables["customers"].collect()) == [(f"C{i}", "B\nC") for i in range(1, 7)]
+    assert [(r.file.rsplit("/", 1)[-1], r.reason) for r in skipped.collect()] == [("customers cut.json", "unreadable")]
+
+
 def test_folder_routes_files_by_name_and_skips_the_rest(spark, tmp_path):
     # Made up rows and files.
     (tmp_path / "Transactions_1.csv").write_text('merchant,amount,category,transaction_date,customer_id,transaction_id\n"A ""x""\ny",2.5,c,2024-01-01,C1,T1\n')

@@ -2,8 +2,8 @@
 
 A file name with "transaction" in it, in any case, goes to the transactions,
 else one with "customer" to the customers.  CSV files, JSON files (objects or
-arrays of objects, one per line) and workbooks are read; other files are
-ignored.  A file that can't be read or lacks a required column loads no row
+arrays of objects, one per line, or a single one over several lines) and
+workbooks are read; other files are ignored.  A file that can't be read or lacks a required column loads no row
 and is reported, and the others load all the same.
 """
 
@@ -33,6 +33,8 @@ KINDS: dict[str, tuple[str, StructType, tuple[str, ...]]] = {
     "customers": ("customer", CUSTOMER_RECORDS, ("customer_id", "first_name", "last_name", "email")),
 }
 UNREADABLE, EMPTY = "unreadable", "no rows"
+#: A JSON value over several lines is read in one piece, which Spark limits to this size.
+MOST_BYTES = (1 << 31) - 1
 
 
 def _name(path: str) -> str:
@@ -65,20 +67,41 @@ def _workbook_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"file": path, "value": lines}, columns=["file", "value"], dtype=object)
 
 
+def _document_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each object of a file that is one JSON value, on a line; one line that is no JSON for a broken file."""
+    for files in batches:
+        for path, content in zip(files["file"], files["content"]):
+            try:
+                # Numbers stay as they are written.
+                found = json.loads(bytes(content), parse_float=str, parse_int=str, parse_constant=str)
+                lines = [json.dumps(record) if isinstance(record, dict) else UNREADABLE for record in (found if isinstance(found, list) else [found])]
+            except (ValueError, RecursionError):
+                lines = [UNREADABLE]
+            yield pd.DataFrame({"file": path, "value": lines}, columns=["file", "value"], dtype=object)
+
+
 def _records(spark: SparkSession, json_files: list[str], workbooks: list[str]) -> DataFrame | None:
     """Rows (file, record) of JSON files and workbooks; the record of an unreadable line is null."""
+    text = lambda files: spark.read.text(files).select(F.col("_metadata.file_path").alias("file"), "value", F.col("_metadata.file_size").alias("size")).where("trim(value) != ''")
+    contents = lambda files: spark.read.format("binaryFile").load(files).select(F.col("_metadata.file_path").alias("file"), "content")
     lines = []
     if json_files:
-        lines.append(spark.read.text(json_files).select(F.col("_metadata.file_path").alias("file"), "value").where("trim(value) != ''"))
+        broken = _parsed(text(json_files).where(F.col("size") <= MOST_BYTES)).where("record is null").select("file").distinct()
+        names = {_name(unquote(r["file"])) for r in broken.collect()}
+        if whole := [path for path in json_files if _name(path) in names]:
+            lines.append(contents(whole).mapInPandas(_document_lines, "file string, value string"))
+        if by_line := [path for path in json_files if _name(path) not in names]:
+            lines.append(text(by_line).drop("size"))
     if workbooks:
-        contents = spark.read.format("binaryFile").load(workbooks).select(F.col("_metadata.file_path").alias("file"), "content")
-        lines.append(contents.mapInPandas(_workbook_lines, "file string, value string"))
-    if not lines:
-        return None
+        lines.append(contents(workbooks).mapInPandas(_workbook_lines, "file string, value string"))
+    return _parsed(reduce(DataFrame.unionByName, lines)) if lines else None
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
     several = F.from_json("value", "array<map<string,string>>")
     one = F.array(F.from_json("value", "map<string,string>"))
     records = F.when(F.ltrim("value").startswith("["), several).otherwise(one)
-    return reduce(DataFrame.unionByName, lines).select("file", F.explode_outer(records).alias("record"))
+    return lines.select("file", F.explode_outer(records).alias("record"))
 
 
 def load_folder(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
