@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import credentials, exact_duplicates, licenses, mixing, near_duplicates, packing, token_counts, toxicity, vector_search
+from tillsight.llm import (
+    credentials, exact_duplicates, fill_middle, licenses, mixing, near_duplicates, packing, repeated_lines, token_counts, toxicity, vector_search, whitening,
+)
 from tillsight.sources.tables import read_table
 
 
@@ -83,3 +85,35 @@ def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def rearrange_document_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with digests of the output and of the text restored from it."""
+    cut = fill_middle.fill_in_middle(_documents(spark, folder))
+    restored = fill_middle.restore(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def drop_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them went because many documents repeat them, and a digest of the rest."""
+    left = repeated_lines.drop_repeated_lines(_documents(spark, folder))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every vector, with the share of the variance that each explains."""
+    vectors = read_table(spark, folder, "embeddings")
+    fitted = whitening.fit(vectors)
+    if not fitted:
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    white = whitening.whiten(vectors, fitted)
+    error = whitening.identity_error(white, len(fitted.explained))
+    explained = F.array(*map(F.lit, fitted.explained))
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened", explained[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"),
+    )
