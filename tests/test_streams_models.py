@@ -23,79 +23,118 @@ def test_parse_events_skips_bad_lines(spark):
         (7, '{"customer_id": "C4", "event_type": "search", "timestamp": "01/12/2024", "properties": {}}'),
         (8, '{"customer_id": "C5", "event_type": "search", "timestamp": "2024-12-01T10:00:01"}'),
     ]
+    whole = lines[1][1]
+    lines += [(10, whole + "\r"), (11, " \t" + whole + " \t"), (12, whole + whole), (13, f"{whole} {whole}"), (14, f"{whole},{whole}"), (15, whole + "x"), (16, f"[{whole}]"), (17, None)]
     df = spark.createDataFrame(lines, "offset long, line string")
     got = {r["offset"]: r for r in EV.parse_events(df).collect()}
-    assert set(got) == {0, 1}
+    assert set(got) == {0, 1, 10, 11}
     assert got[0]["event_time"] == dt.datetime(2024, 12, 1, 10, 0, 0, 500000)
     assert got[0]["source"] == "api" and got[1]["source"] == "web" and got[1]["session_id"] == "s1"
     m = {r["event_type"]: r for r in EV.window_metrics(EV.parse_events(df)).collect()}
     assert m["purchase"]["amount_sum"] == 12.5 and m["search"]["amount_sum"] is None
 
 
-def alerts_frame(spark):
-    rnd = random.Random(4)
-    rows, t0 = [], dt.datetime(2024, 12, 1)
-    for i in range(400):
-        comp = rnd.choice(["a", "b"])
-        title = comp + rnd.choice([" down", " slow", " slow "])
-        t = t0 + dt.timedelta(seconds=rnd.choice([0, 30, 120, 299, 300, 301, 900]) * (i // 3))
-        rows.append((i, t, comp, title, "low", f"m{i}", None))
-    return rows, spark.createDataFrame(rows, "alert_id long, raised_at timestamp, component string, title string, severity string, message string, metadata string")
+ALERTS = "alert_id long, raised_at timestamp, component string, title string, severity string, message string, metadata string"
+CHECKS = "check_id long, component string, checked_at timestamp, ok boolean, latency_ms double, message string"
+START = dt.datetime(2024, 12, 1, 22)
+
+
+def made_up_alerts(n=400):
+    """Alerts of a few keys, null ones among them: dense, sparse and at the same moment, over several days."""
+    rnd, rows, at = random.Random(4), [], START
+    for i in range(n):
+        component = rnd.choice(["a", "b", None])
+        title = rnd.choice(["a down", "b slow", "b slow ", None])
+        at += dt.timedelta(seconds=rnd.choice([0, 0, 7, 30, 60, 100, 299, 300, 301] + [40_000] * (i % 40 == 0)))
+        rows.append((i, at, component, title, "low", f"m{i}", None))
+    return rows
 
 
 def brute_throttle(rows):
     out, keys = {}, {}
-    for r in sorted(rows, key=lambda r: (r[2], r[3], r[1], r[0])):
+    for r in sorted(rows, key=lambda r: (r[1], r[0])):
         k = (r[2], r[3])
         last, sup = keys.get(k, (None, 0))
         if last is None or (r[1] - last).total_seconds() >= 300:
             n = sup + 1
-            out[r[0]] = (n, r[5] if n == 1 else f"{r[5]} (Occurred {n} times)")
+            out[r[0]] = (n, r[5] if n == 1 else f"{r[5]} (Occurred {n} times)", r[1])
             keys[k] = (r[1], 0)
         else:
             keys[k] = (last, sup + 1)
     return out
 
 
-def test_throttle_equals_sequential_rule(spark):
-    rows, df = alerts_frame(spark)
-    got = {r["alert_id"]: (r["occurrences"], r["message"]) for r in AL.throttle_alerts(df).collect()}
-    assert got == brute_throttle(rows)
+def throttled(df):
+    return {r["alert_id"]: (r["occurrences"], r["message"], r["raised_at"]) for r in df.collect()}
+
+
+@pytest.mark.parametrize("period", [86_400, 900])
+def test_throttle_equals_sequential_rule(spark, period, monkeypatch):
+    monkeypatch.setattr(AL, "PERIOD_SECONDS", period)
+    rows = made_up_alerts()
+    # One key raises an alert every 50 seconds for days, across all borders of periods.
+    rows += [(1000 + i, START + dt.timedelta(seconds=50 * i), "busy", "busy", "high", "x", None) for i in range(4000)]
+    df = spark.createDataFrame(rows, ALERTS)
+    assert throttled(AL.throttle_alerts(df)) == brute_throttle(rows)
+    assert AL.throttle_alerts(df.limit(0)).count() == 0
 
 
 def brute_streaks(rows):
     out, counters = {}, {}
-    for cid, comp, t, ok in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+    for cid, comp, t, ok in sorted(rows, key=lambda r: (r[2], r[0])):
         c = counters.get(comp, 0)
         if ok is not True:
             c += 1
             if c == 1:
-                out[cid] = ("HIGH", c)
+                out[cid] = ("HIGH", c, t)
             elif c >= 3:
-                out[cid] = ("CRITICAL", c)
+                out[cid] = ("CRITICAL", c, t)
         else:
             if c > 0:
-                out[cid] = ("LOW", c)
+                out[cid] = ("LOW", c, t)
             c = 0
         counters[comp] = c
     return out
 
 
-def test_failure_streaks_batch_and_stream(spark, tmp_path):
+def streaks(df):
+    return {r["check_id"]: (r["severity"], r["failures"], r["checked_at"]) for r in df.collect()}
+
+
+def made_up_checks(n=300):
     rnd = random.Random(7)
-    rows = [(i, rnd.choice(["x", "y"]), dt.datetime(2024, 12, 1) + dt.timedelta(minutes=10 * i), rnd.choice([True, True, False, None])) for i in range(300)]
-    df = spark.createDataFrame([(i, c, t, ok, 1.0, "m") for i, c, t, ok in rows], "check_id long, component string, checked_at timestamp, ok boolean, latency_ms double, message string")
-    got = {r["check_id"]: (r["severity"], r["failures"]) for r in AL.failure_streaks(df).collect()}
-    assert got == brute_streaks(rows)
-    folder = tmp_path / "checks"
-    df.write.parquet(str(folder / "health_checks.parquet"))
-    stream = spark.readStream.schema(df.schema).parquet(str(folder / "health_checks.parquet"))
-    from tillsight.streaming.sinks import run_available
-
-    out = str(tmp_path / "out")
-    run_available(AL.stream_failure_streaks(stream).writeStream.format("parquet").option("path", out), str(tmp_path / "ck"))
-    streamed = {r["check_id"]: (r["severity"], r["failures"]) for r in spark.read.parquet(out).collect()}
-    assert streamed == got
+    return [(i, rnd.choice(["x", "y"]), START + dt.timedelta(minutes=3 * i), rnd.choice([True, True, False, None])) for i in range(n)]
+
+
+def test_failure_streaks_equal_sequential_rule(spark):
+    rows = made_up_checks()
+    df = spark.createDataFrame([(*r, 1.0, "m") for r in rows], CHECKS)
+    assert streaks(AL.failure_streaks(df)) == brute_streaks(rows)
+
+
+def arrivals(rows, at, parts):
+    """``rows`` in batches of arrival: each comes up to an hour after its time."""
+    rnd = random.Random(9)
+    late = sorted(rows, key=lambda r: r[at] + dt.timedelta(seconds=rnd.choice([0, 5, 900, 3599])))
+    size = -(-len(late) // parts)
+    return [late[i : i + size] for i in range(0, len(late), size)]
+
+
+@pytest.mark.parametrize("kind", ["alerts", "checks"])
+def test_late_events_are_put_in_order(spark, tmp_path, kind):
+    folder, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    if kind == "alerts":
+        rows, at, schema, want, read, run = made_up_alerts(), 1, ALERTS, brute_throttle, throttled, AL.stream_throttle
+    else:
+        rows, at, schema, want, read, run = [(*r, 1.0, "m") for r in made_up_checks()], 2, CHECKS, lambda r: brute_streaks([x[:4] for x in r]), streaks, AL.stream_failure_streaks
+    arrived, batches = [], arrivals(rows, at, 12)
+    # Two runs, each with several micro-batches; the second goes on from the first one's checkpoint.
+    for part in (batches[:7], batches[7:]):
+        for batch in part:
+            spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(folder)
+            arrived += batch
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        assert read(run(stream, out, checkpoint)) == want(arrived)
 
 
 def test_stratified_split_is_exact_and_stable(spark):

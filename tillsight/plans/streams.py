@@ -11,7 +11,6 @@ from tillsight.session import store_dir
 from tillsight.sources.tables import read_table, stream_table
 from tillsight.streaming import alerts as AL
 from tillsight.streaming import events as EV
-from tillsight.streaming.sinks import run_available
 
 
 def _store(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -53,11 +52,9 @@ def alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The throttle as a stream over the alert feed, with per-key state and a checkpoint."""
+    """The throttle as a stream over the alert feed, with per-key state and a checkpoint; late alerts correct it."""
     base = _store(spark, "alert_throttle", data_dir)
-    alerts = stream_table(spark, data_dir, "alert_feed")
-    run_available(AL.stream_throttle(alerts).writeStream.format("parquet").option("path", f"{base}/out").outputMode("append"), f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    return AL.stream_throttle(stream_table(spark, data_dir, "alert_feed"), f"{base}/out", f"{base}/_checkpoint")
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +63,9 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_streaks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure streaks as a stream with one counter per component."""
+    """Failure streaks as a stream with one counter per component; late checks correct them."""
     base = _store(spark, "failure_streaks", data_dir)
-    checks = stream_table(spark, data_dir, "health_checks")
-    run_available(AL.stream_failure_streaks(checks).writeStream.format("parquet").option("path", f"{base}/out").outputMode("append"), f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    return AL.stream_failure_streaks(stream_table(spark, data_dir, "health_checks"), f"{base}/out", f"{base}/_checkpoint")
 
 
 # ---------------------------------------------------------------------------
@@ -156,7 +151,7 @@ WITH RECURSIVE a AS (
          CASE WHEN a.raised_at - t.last_emit >= INTERVAL 300 SECOND THEN 0 ELSE t.sup + 1 END,
          a.raised_at - t.last_emit >= INTERVAL 300 SECOND,
          t.sup + 1
-  FROM t JOIN a ON a.component = t.component AND a.title = t.title AND a.i = t.i + 1
+  FROM t JOIN a ON a.component IS NOT DISTINCT FROM t.component AND a.title IS NOT DISTINCT FROM t.title AND a.i = t.i + 1
 )
 SELECT alert_id, component, title, raised_at, severity,
        CASE WHEN occ > 1 THEN message || ' (Occurred ' || occ || ' times)' ELSE message END AS message, CAST(occ AS BIGINT) AS occurrences

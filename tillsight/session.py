@@ -67,7 +67,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 # Layout version of stored tables and stream checkpoints; a change of stored
 # schemas or stream state moves to a new folder instead of reusing old state.
-STORE_LAYOUT = "v2"
+STORE_LAYOUT = "v3"
 
 
 def store_dir(spark: SparkSession, name: str) -> str:

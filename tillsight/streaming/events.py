@@ -14,7 +14,7 @@ from tillsight.functions.dates import calendar_season
 from tillsight.sources.tables import stream_table
 from tillsight.streaming.sinks import latest_per_key, run_available, upsert_by_batch
 
-EVENT_JSON = "customer_id variant, event_type variant, timestamp string, properties map<string,string>, session_id string, source string"
+EVENT_FIELDS = "customer_id: variant, event_type: variant, timestamp: string, properties: map<string,string>, session_id: string, source: string"
 ISO_TS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
 EVENT_COLUMNS = ["offset", "customer_id", "event_type", "event_time", "properties", "session_id", "source"]
 LATENESS = "1 hour"
@@ -27,10 +27,9 @@ def parse_events(lines: DataFrame) -> DataFrame:
     event_type and an ISO-8601 timestamp (optional fraction, optional Z,
     read as UTC) and an object of properties.  source defaults to "api".
     """
-    j = F.from_json(F.col("line"), EVENT_JSON, {"mode": "PERMISSIVE"})
-    # The parser reads one JSON value and ignores what follows it.
-    ended = F.rtrim("line").endswith("}")
-    p = lines.select("offset", j.alias("e"), ended.alias("ended"))
+    # The parser reads one JSON value and ignores what follows it, so the line is read as the only item of a list.
+    items = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), f"array<struct<{EVENT_FIELDS}>>", {"mode": "PERMISSIVE"})
+    p = lines.select("offset", items.alias("items")).where(F.size("items") == 1).select("offset", F.get("items", F.lit(0)).alias("e"))
     ts = F.col("e.timestamp")
     # The text is UTC with or without a trailing Z; parse it with an explicit offset so the
     # result does not depend on the session time zone.
@@ -39,7 +38,6 @@ def parse_events(lines: DataFrame) -> DataFrame:
     text = lambda field: F.try_variant_get(f"e.{field}", "$", "string").alias(field)
     valid = (
         F.col("e").isNotNull()
-        & F.col("ended")
         & is_text("customer_id")
         & is_text("event_type")
         & F.col("e.properties").isNotNull()
