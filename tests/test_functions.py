@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tillsight.functions import age_years, amount_band, format_currency, parse_date_strict, parse_timestamp_strict, title_case, valid_email
+from tillsight.functions import age_years, amount_band, format_currency, parse_date_strict, parse_timestamp_strict, safe_divide, safe_mean, title_case, valid_email
 from tillsight.functions.text import normalize_label, strip_unicode
 
 
@@ -86,3 +86,15 @@ def test_full_match_rejects_trailing_line_break(spark):
     df = spark.createDataFrame([("TXN_1\n", "CUST_1", "2024-01-01", 1.0)], "transaction_id string, customer_id string, transaction_date string, amount double")
     got = {r["rule"]: r["violations"] for r in count_violations(df, purchase_line_rules(dt.date(2025, 1, 1))).collect()}
     assert got["transaction_id_format"] == 1 and got["customer_id_format"] == 0
+
+
+def test_safe_arithmetic(spark):
+    nan, inf = float("nan"), float("inf")
+    pairs = [(6.0, 3.0, 2.0), (1.0, 0.0, -1.0), (None, 2.0, -1.0), (1.0, None, -1.0), (nan, 2.0, -1.0), (1.0, nan, -1.0), (inf, 2.0, -1.0), (1.0, inf, 0.0), (1e300, 1e-300, -1.0)]
+    got = spark.createDataFrame(pairs, "a double, b double, want double").select(safe_divide("a", "b", -1.0).alias("r"), "want").collect()
+    assert [r.r for r in got] == [r.want for r in got]
+    groups = {"mixed": [2.0, None, nan, 4.0, 0.0], "none": [None, nan], "whole": [3.0], "endless": [inf, 1.0]}
+    rows = [(name, v) for name, values in groups.items() for v in values]
+    means = spark.createDataFrame(rows, "name string, v double").groupBy("name").agg(safe_mean("v", -1.0).alias("m"))
+    assert {r.name: r.m for r in means.collect()} == {"mixed": 2.0, "none": -1.0, "whole": 3.0, "endless": inf}
+    assert spark.createDataFrame([], "v int").agg(safe_mean("v").alias("m")).first().m == 0.0

@@ -3,9 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tillsight.operators.append import append_new_transactions, commit_batch, read_appended
+from tillsight.plans.pipeline import store_load
 from tillsight.schemas import PURCHASE_LINES, TRANSACTIONS
-from tillsight.sources.store import publish, read_stored, replace_table, stage_table
+from tillsight.session import store_dir
+from tillsight.sources.store import current_versions, publish, read_stored, replace_table, stage_table
 
 # Made-up purchase lines for the test.
 LINES = [
@@ -50,3 +54,26 @@ def test_commit_batch_records_folder(spark, tmp_path):
     rows = spark.createDataFrame([("TXN_5", "C5", dt.date(2024, 1, 1), Decimal("5.00"), "Travel", "Other", "Sky", "Cash")], TRANSACTIONS)
     commit_batch(spark, path, rows)
     assert read_appended(spark, path).count() == 1
+
+
+def test_rows_without_an_id_are_appended_once(spark, tmp_path):
+    raw = spark.createDataFrame([(None, *LINES[0][1:]), LINES[1]], PURCHASE_LINES)
+    added = [append_new_transactions(spark, str(tmp_path / "store"), raw, dt.date(2025, 1, 1)).count() for _ in range(2)]
+    assert added == [2, 0]
+
+
+def test_rows_without_a_key_are_not_loaded(spark, sf0001, tmp_path):
+    null_last = {"customer_records": "customer_id", "purchase_txns": "transaction_id", "campaign_log": "campaign_id", "segment_snapshot": "customer_id"}
+    for name, key in null_last.items():
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        first = table.limit(1).withColumn(key, F.lit(None).cast("string"))
+        table.unionByName(first).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = {r.table_name: r for r in store_load(spark, sf0001).collect()}
+    report = {r.table_name: r for r in store_load(spark, str(tmp_path)).collect()}
+    for name, r in report.items():
+        # A segment without a customer is an orphan.
+        rejected, orphans = (0, 1) if name == "customer_segments" else (1, 0)
+        b = before[name]
+        assert (r.rows_read, r.rejected, r.orphans, r.rows_loaded) == (b.rows_read + 1, b.rejected + rejected, b.orphans + orphans, b.rows_loaded)
+    reasons = spark.read.parquet(current_versions(spark, store_dir(spark, "keyed"))["quarantine"]).where("reason = 'missing key'")
+    assert {r.table_name for r in reasons.collect()} == {"customers", "transactions", "campaigns"}

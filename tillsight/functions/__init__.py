@@ -15,6 +15,7 @@ from tillsight.functions.numbers import (
     pct_change,
     round_half_even,
     safe_divide,
+    safe_mean,
 )
 from tillsight.functions.text import strip_unicode, title_case, valid_email
 
@@ -30,6 +31,7 @@ __all__ = [
     "period_bounds",
     "round_half_even",
     "safe_divide",
+    "safe_mean",
     "strip_unicode",
     "title_case",
     "valid_email",

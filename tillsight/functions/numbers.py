@@ -17,6 +17,12 @@ def safe_divide(a: Column | str, b: Column | str, default: float = 0.0) -> Colum
     return F.when(bad, F.lit(default)).otherwise(q)
 
 
+def safe_mean(c: Column | str, default: float = 0.0) -> Column:
+    """Mean of a group's values as a double without nulls and NaN, or ``default`` when none is left."""
+    x = _col(c).cast("double")
+    return F.coalesce(F.avg(F.when(~F.isnan(x), x)), F.lit(default))
+
+
 def pct_change(current: Column | str, previous: Column | str) -> Column:
     """100 * (current - previous) / previous when previous > 0, else 0."""
     cur = _col(current).cast("double")

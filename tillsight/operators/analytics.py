@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import calendar_season, period_bounds
-from tillsight.functions.numbers import pct_change
+from tillsight.functions.numbers import pct_change, safe_divide
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.schemas import MONEY
 
@@ -304,12 +304,12 @@ def overview_metrics(tx: DataFrame, customers: DataFrame, snapshot: DataFrame) -
     return j.select(
         F.coalesce(F.col("_rev"), F.lit(0)).cast(MONEY).alias("total_revenue"),
         "transactions",
-        F.coalesce(_mean_of(F.col("_rev"), F.col("transactions")), F.lit(0.0)).alias("avg_transaction"),
+        safe_divide("_rev", "transactions").alias("avg_transaction"),
         "customers",
         "merchants",
         "categories",
-        "segments",
-        "customer_count",
+        F.when(F.col("transactions") > 0, F.col("segments")).otherwise(0).alias("segments"),
+        F.when(F.col("transactions") > 0, F.col("customer_count")).otherwise(0).alias("customer_count"),
         F.coalesce(F.col("_span") + 1, F.lit(0)).cast("int").alias("date_span_days"),
     )
 
@@ -336,8 +336,7 @@ def period_comparison(tx: DataFrame, as_of: dt.date, days: int = 30) -> DataFram
     m = _window_measures(tx.where((d >= F.lit(prev_start)) & (d <= F.lit(as_of))), cur, prev)
     rev_c = F.coalesce(F.col("_rev_c").cast("double"), F.lit(0.0))
     rev_p = F.coalesce(F.col("_rev_p").cast("double"), F.lit(0.0))
-    avg_c = F.when(F.col("_n_c") > 0, rev_c / F.col("_n_c")).otherwise(0.0)
-    avg_p = F.when(F.col("_n_p") > 0, rev_p / F.col("_n_p")).otherwise(0.0)
+    avg_c, avg_p = safe_divide(rev_c, "_n_c"), safe_divide(rev_p, "_n_p")
     rows = [
         ("revenue", rev_c, rev_p),
         ("transactions", F.col("_n_c").cast("double"), F.col("_n_p").cast("double")),
@@ -365,7 +364,7 @@ def kpis(tx: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
         rev_c.cast(MONEY).alias("revenue"),
         F.col("_n_c").alias("transactions"),
         F.col("_cust_c").alias("customers"),
-        F.when(F.col("_n_c") > 0, rev_c.cast("double") / F.col("_n_c")).otherwise(0.0).alias("avg_amount"),
+        safe_divide(rev_c, "_n_c").alias("avg_amount"),
         pct_change(rev_c, rev_p).alias("revenue_change_pct"),
         pct_change(F.col("_n_c"), F.col("_n_p")).alias("transactions_change_pct"),
     )

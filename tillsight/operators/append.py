@@ -53,8 +53,9 @@ def append_new_transactions(spark: SparkSession, path: str, landed: DataFrame, a
     The returned frame reads the committed batch back, so it equals what
     was stored; it is empty when nothing new was found.
     """
-    stored_ids = read_appended(spark, path).select("transaction_id")
-    new_rows = clean_transactions(landed, as_of).join(stored_ids, "transaction_id", "left_anti")
+    stored_ids = read_appended(spark, path).select(F.col("transaction_id").alias("stored_id"))
+    # Rows without an id are one key like any other, so a rerun doesn't store them again.
+    new_rows = clean_transactions(landed, as_of).join(stored_ids, F.col("transaction_id").eqNullSafe(F.col("stored_id")), "left_anti")
     name = f"staging-{uuid.uuid4().hex}"
     staging = f"{path}/_staging/{name}"
     new_rows.write.mode("errorifexists").parquet(staging)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.numbers import safe_divide, safe_mean
 from tillsight.operators.ordering import SortKey, budget_prefix
 from tillsight.schemas import MONEY
 
@@ -179,13 +180,13 @@ def campaign_report(campaigns: DataFrame, top: int = 10) -> DataFrame:
     summary = c.agg(
         F.count(F.lit(1)).alias("total_campaigns"),
         F.count_if(F.col("_status") == "active").alias("_active"),
-        F.avg("discount_pct").alias("mean_discount_pct"),
-        F.avg("priority_score").alias("mean_priority"),
+        safe_mean("discount_pct").alias("mean_discount_pct"),
+        safe_mean("priority_score").alias("mean_priority"),
         F.sum("min_purchase").alias("potential_revenue"),
         F.sum("discount_amount").alias("total_cost"),
     )
     items = ["total_campaigns", "active_share", "mean_discount_pct", "mean_priority", "potential_revenue", "total_cost"]
-    summary = summary.withColumn("active_share", F.col("_active") / F.col("total_campaigns"))
+    summary = summary.withColumn("active_share", safe_divide("_active", "total_campaigns"))
     summary_rows = summary.select(
         F.inline(F.array(*[F.struct(F.lit("summary").alias("section"), F.lit(i).alias("item"), F.col(i).cast("double").alias("value")) for i in items]))
     )
@@ -206,8 +207,8 @@ def campaign_report(campaigns: DataFrame, top: int = 10) -> DataFrame:
 def campaign_performance(campaigns: DataFrame) -> DataFrame:
     """Mean discount, mean priority and count per campaign type."""
     return campaigns.groupBy("campaign_type").agg(
-        F.avg("discount_pct").alias("mean_discount_pct"),
-        F.avg("priority_score").alias("mean_priority"),
+        safe_mean("discount_pct").alias("mean_discount_pct"),
+        safe_mean("priority_score").alias("mean_priority"),
         F.count(F.lit(1)).alias("campaigns"),
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.numbers import safe_divide
 from tillsight.operators.cleaning import CUSTOMER_COLUMNS, clean_customer_values
 from tillsight.schemas import MONEY, REQUIRED_CUSTOMER_COLUMNS
 from tillsight.sources.tables import require_columns
@@ -63,7 +64,7 @@ def attribute_purchases(campaigns: DataFrame, tx: DataFrame, days: int = 30) ->
         total("converted").alias("converted"),
         total("transactions").alias("transactions"),
         total("revenue").cast(MONEY).alias("revenue"),
-        F.coalesce(F.try_divide(F.sum("converted"), F.sum("campaigns")), F.lit(0.0)).alias("conversion_rate"),
+        safe_divide(F.sum("converted"), F.sum("campaigns")).alias("conversion_rate"),
     )
 
 
@@ -86,8 +87,7 @@ def purchase_funnel(events: DataFrame, segments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"), F.count("viewed_at").alias("viewed"), F.count_if(F.col("carted_at") > F.col("viewed_at")).alias("carted"),
         F.count("bought").alias("bought"), F.sum("amount").alias("amount"), F.sum("amounts").alias("amounts"),
     )
-    rate = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return counted.select(
         "segment_name", "customers", "viewed", "carted", "bought",
-        rate("carted", "viewed").alias("cart_rate"), rate("bought", "carted").alias("buy_rate"), rate("amount", "amounts").alias("avg_purchase"),
+        safe_divide("carted", "viewed").alias("cart_rate"), safe_divide("bought", "carted").alias("buy_rate"), safe_divide("amount", "amounts").alias("avg_purchase"),
     )

@@ -242,8 +242,8 @@ OVERVIEW_METRICS_SQL = CTE + """
 SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS total_revenue, count(*) AS transactions,
        coalesce(avg(amount::DOUBLE), 0) AS avg_transaction, count(DISTINCT customer_id) AS customers,
        count(DISTINCT merchant) AS merchants, count(DISTINCT category) AS categories,
-       (SELECT count(DISTINCT segment_name) FROM segment_snapshot WHERE customer_id IN (SELECT customer_id FROM clean_cust)) AS segments,
-       (SELECT count(*) FROM clean_cust) AS customer_count,
+       CASE WHEN count(*) > 0 THEN (SELECT count(DISTINCT segment_name) FROM segment_snapshot WHERE customer_id IN (SELECT customer_id FROM clean_cust)) ELSE 0 END AS segments,
+       CASE WHEN count(*) > 0 THEN (SELECT count(*) FROM clean_cust) ELSE 0 END AS customer_count,
        CAST(coalesce(max(transaction_date) - min(transaction_date) + 1, 0) AS INTEGER) AS date_span_days
 FROM clean_tx
 """
