@@ -81,8 +81,10 @@ def _places(phrase: Phrase, idf: dict[str, float]) -> tuple[Column, Column]:
     postings = F.filter("_postings", lambda p: p["word"] == words[first])
     starts = F.transform(postings, lambda p: p["place"] - first)
     aligned = F.filter(starts, lambda s: at(s, second) == words[second])
-    whole = F.filter(aligned, lambda s: F.array_join(F.transform(F.slice("_words", s + 1, len(words)), _ascii_lower), " ") == phrase.text)
-    return aligned, F.filter(whole, lambda s: s >= 0)
+    # A text that begins inside the phrase would have its start before the first word.
+    inside = F.filter(aligned, lambda s: s >= 0)
+    whole = F.filter(inside, lambda s: F.array_join(F.transform(F.slice("_words", s + 1, len(words)), _ascii_lower), " ") == phrase.text)
+    return aligned, whole
 
 
 def _labelled(starts: Column, phrase: Phrase) -> Column:
