@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from types import ModuleType
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,10 +29,9 @@ from tillsight.executor import ship_by_value
 
 ship_by_value(__name__)
 
-#: Word counts kept by one task; a fuller table starts anew.
-KEPT_WORDS = 1_000_000
+#: Word counts kept by one Python worker; a fuller table starts anew.
+KEPT_WORDS = 800_000
 SPACE = "▁"
-PLACE = (1 << 32) - 1
 
 
 def default_model() -> str:
@@ -57,31 +58,33 @@ class WordCounts(dict):
     def __init__(self, ranks: dict[str, float]):
         super().__init__()
         order = {r: i for i, r in enumerate(sorted(set(ranks.values())))}
-        self.ranks = {piece: order[r] << 64 for piece, r in ranks.items()}
+        self.ranks = {piece: order[r] for piece, r in ranks.items()}
         self.unknown = re.compile("[^" + "".join(map(re.escape, {c for piece in ranks for c in piece})) + "]").findall
         self.joins = {piece[i : i + 2] for piece in ranks for i in range(len(piece) - 1)}
         self.parts: dict[str, int] = {}
 
     def __missing__(self, word: str) -> int:
         text, joins, parts = " " + word, self.joins, self.parts
-        total = start = 0
         # No merge crosses two characters that stand side by side in no piece.
-        for i in range(1, len(text) + 1):
-            if text[i - 1 : i + 1] not in joins:
-                part = text[start:i]
-                n = parts.get(part)
-                if n is None:
-                    n = parts[part] = self.merge(part)
-                total += n
-                start = i
+        cuts = [i for i in range(1, len(text)) if text[i - 1 : i + 1] not in joins]
+        total = start = 0
+        for i in (*cuts, len(text)):
+            part = text[start:i]
+            n = parts.get(part)
+            if n is None:
+                n = parts[part] = self.merge(part)
+            total += n
+            start = i
         self[word] = total
         return total
 
     def merge(self, text: str) -> int:
         """Tokens of ``text``: its symbols minus the merges."""
         rank_of, n = self.ranks.get, len(text)
-        # Heap entries are one number: rank, start and end of the pair.
-        heap = [r | i << 32 | i + 2 for i in range(n - 1) if (r := rank_of(text[i : i + 2])) is not None]
+        # Heap entries are one number: rank, start and end of the pair.  Short texts need few bits.
+        width = 20 if n < 1 << 20 else 40
+        place, above = (1 << width) - 1, 2 * width
+        heap = [r << above | i << width | i + 2 for i in range(n - 1) if (r := rank_of(text[i : i + 2])) is not None]
         merges = 0
         if heap:
             # Linked list of symbols: where the symbol at a start ends, and where the one at an end starts.
@@ -89,16 +92,16 @@ class WordCounts(dict):
             heapify(heap)
             while heap:
                 pair = heappop(heap)
-                left, end = pair >> 32 & PLACE, pair & PLACE
+                left, end = pair >> width & place, pair & place
                 right = ends[left]
-                if not right or right >= end or ends[right] != end:
+                if right >= end or not right or ends[right] != end:
                     continue  # one of the two symbols has been merged with another
                 merges += 1
                 ends[left], ends[right], starts[end] = end, 0, left
                 if left and (r := rank_of(text[(before := starts[left]) : end])) is not None:
-                    heappush(heap, r | before << 32 | end)
+                    heappush(heap, r << above | before << width | end)
                 if end < n and (r := rank_of(text[left : (after := ends[end])])) is not None:
-                    heappush(heap, r | left << 32 | after)
+                    heappush(heap, r << above | left << width | after)
         return n - merges + sum(len(c.encode()) - 1 for c in self.unknown(text))
 
     def count(self, text: str | None) -> int:
@@ -116,12 +119,24 @@ class WordCounts(dict):
         return sum(map(self.__getitem__, words))
 
 
+def worker_counts(ranks: dict[str, float]) -> WordCounts:
+    """The counter of this Python worker, which outlives its tasks: later ones find most words counted.
+
+    Functions reach a worker by value, so a global of this module would not last.
+    """
+    home = sys.modules.setdefault("tillsight_word_counts", ModuleType("tillsight_word_counts"))
+    model = hash(frozenset(ranks.items()))
+    if getattr(home, "model", None) != model:
+        home.model, home.counts = model, WordCounts(ranks)
+    return home.counts
+
+
 def token_count(text: Column, ranks: dict[str, float]) -> Column:
     """Number of tokens of each text."""
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordCounts(ranks)
+        words = worker_counts(ranks)
         for texts in batches:
             yield pd.Series([words.count(t) for t in texts], dtype="int64")
 
