@@ -150,22 +150,61 @@ def test_formatted_conversations_read_back(spark):
     assert chat.summarize_formatted(formatted.limit(0)).count() == 0
 
 
+def share_out(sizes, order):
+    """Targets by repeated sharing: what sources above three times their size give back is shared again."""
+    weights, targets, left, open_ = {x: i % 3 + 1 for i, x in enumerate(order)}, {}, sum(sizes.values()), set(order)
+    while open_:
+        level = left / sum(weights[x] for x in open_)
+        full = {x for x in open_ if weights[x] * level > 3 * sizes[x]}
+        if not full:
+            return targets | {x: weights[x] * level for x in open_}
+        targets |= {x: 3 * sizes[x] for x in full}
+        left -= sum(3 * sizes[x] for x in full)
+        open_ -= full
+    return targets
+
+
 def test_mix_meets_targets(spark, docs, empty):
     rng = np.random.default_rng(4)
     rows = [(i, "w " * int(rng.integers(1, 20)), "big" if i % 3 else f"s{i % 5}") for i in range(6000)] + [(9000, None, None), (9001, "one", "tiny")]
+    # One source is a single long text, one has only copies of one row, and one writes no spaces.
+    rows += [(9002, "long " * 70_000, "huge"), *[(9003, "a b c d", "same")] * 500, *[(9100 + i, "漢字" * 50, "z") for i in range(100)]]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = mixing.mix_sources(many).collect()
     sizes, taken, target = Counter(), Counter(), {}
     for r in got:
         sizes[r.source] += r.size
-        taken[r.source] += r.size * r.copies
+        taken[r.source] += r.taken
         target[r.source] = r.target
-    assert sum(target.values()) == pytest.approx(sum(sizes.values()))
-    assert all(r.source_size == sizes[r.source] and 0 <= r.copies <= 3 for r in got)
-    assert all(abs(taken[s] - target[s]) <= 20 and target[s] <= 3 * sizes[s] for s in sizes)
+    assert target == pytest.approx(share_out(sizes, sorted((s for s in sizes if s is not None)) + [None]))
+    assert all(r.source_size == sizes[r.source] and 0 <= r.taken <= 3 * r.size for r in got)
+    assert all(abs(taken[s] - target[s]) <= 0.5 for s in sizes)
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, mixing.mix_sources(many.repartition(7)).collect()), key=str)
-    assert mixing.draw_mix(many).count() == sum(r.copies for r in got)
+    # A weighted sample: within a source, a text is either taken as often as its source's epochs or once more, but for the last.
+    drawn = mixing.draw_mix(many).groupBy("source").agg(F.sum(mixing.size_of(F.col("text"))).alias("words")).collect()
+    assert {r.source: r.words for r in drawn} == {s: taken[s] for s in sizes}
     assert mixing.draw_mix(docs).columns == docs.columns and mixing.mix_sources(empty).count() == 0
+    kept = Counter(r.text for r in mixing.draw_mix(docs).collect())
+    assert {None, "", " "} <= kept.keys()
+
+
+def test_license_scan_equals_a_plain_search(spark):
+    # Random texts made of the phrases' own words, so that many begin or end inside a phrase.
+    rng = np.random.default_rng(12)
+    pool = sorted({w for p in licenses.PHRASES for w in p.words} | {"x", "é"})
+    texts = ["Rights reserved", "license", "public license gnu general"] + [" ".join(p.words[rng.integers(0, 3) :]) for p in licenses.PHRASES for _ in range(4)]
+    texts += ["-".join(str(w).upper() if rng.random() < 0.3 else str(w) for w in rng.choice(pool, rng.integers(1, 40))) for _ in range(300)]
+    texts += [" ".join(" ".join(licenses.PHRASES[i].words) for i in rng.integers(0, len(licenses.PHRASES), 12)) for _ in range(40)] + ["mit license " * 20_000]
+    got = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate({c: c + 32 for c in range(65, 91)}))
+        joined = " " + " ".join(words) + " "
+        found = {p: [joined[: m.start()].count(" ") for m in re.finditer(f"(?= {p.text} )", joined)] for p in licenses.PHRASES}
+        base = sorted(start for p, starts in found.items() if p.base for start in starts)
+        labels = lambda some: ",".join(sorted({p.label for p in some if found[p]}))
+        r = got[i]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(base), min(base, default=None), max(base, default=None))
+        assert (r.base_labels, r.labels) == (labels(p for p in found if p.base), labels(found)) and (r.score == 1) == any(found.values())
 
 
 def test_packed_windows_hold_no_conflict(spark):

@@ -52,8 +52,7 @@ def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mix of all sources by target weights."""
-    mixed = mixing.mix_sources(_documents(spark, folder))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+    return mixing.mix_sources(_documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def pack_document_windows(spark: SparkSession, folder: str) -> DataFrame:

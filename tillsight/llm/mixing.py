@@ -8,7 +8,8 @@ its documents once or more and samples only the rest.
 Whether a document is taken depends only on its key and its source's last key
 taken, so no document has to be sorted or shuffled to be chosen: sizes are
 summed in narrow ranges of keys, and only the range in which the budget ends
-is put in order.
+is put in order.  Of the last document a source gives only the words that its
+budget still lacks, so every source meets its target to the word.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ def size_of(text: Column) -> Column:
 
 
 def quality_of(text: Column, size: Column) -> Column:
-    """1 for prose with words of usual length, a quarter for anything else."""
-    return F.when(F.try_divide(F.length(text), size).between(3, 12), 1.0).otherwise(0.25)
+    """1 for prose with words of usual length, or in a script that writes no spaces; a half for anything else."""
+    usual = F.try_divide(F.length(text), size).between(3, 12) | (F.octet_length(text) >= 2 * F.length(text))
+    return F.when(usual, 1.0).otherwise(0.5)
 
 
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
@@ -63,7 +65,7 @@ def source_targets(sources: DataFrame, total: int) -> DataFrame:
 
 
 def mixture_plan(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """One row per source: size, target, complete epochs and the last key taken after them."""
+    """One row per source: size, target, complete epochs, the last key taken after them and the words taken at that key."""
     sized = materialize(_sized(docs, seed).select("source", "_size", "_key"))
     ranges = max(1, sized.count() // RANGE_DOCS)
     # Keys of weight 1 are exponential, so equal steps of this value hold about equally many.
@@ -72,48 +74,61 @@ def mixture_plan(docs: DataFrame, seed: int = 7) -> DataFrame:
     sources = cells.groupBy("source").agg(F.sum("size").alias("source_size"))
     total = cells.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     targets = source_targets(sources, total)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    budgets = materialize(targets.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
+    words = F.round("target").cast("long")
+    epochs = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0).cast("long")
+    budgets = materialize(targets.withColumn("epochs", epochs).withColumn("rest", words - F.col("epochs") * F.col("source_size")))
     in_order = Window.partitionBy("source").orderBy("cell")
     sums = cells.withColumn("before", F.sum("size").over(in_order) - F.col("size")).withColumnRenamed("source", "_source")
     same_source = F.col("source").eqNullSafe(F.col("_source"))
-    ends = sums.join(budgets, same_source).where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("size") >= F.col("rest")))
+    reaches = lambda before, size: (before < F.col("rest")) & (before + size >= F.col("rest"))
+    ends = sums.join(budgets, same_source).where(reaches(F.col("before"), F.col("size")))
     ends = materialize(ends.select("_source", F.col("cell").alias("_cell"), "before", "rest"))
     few = ends.count() <= BROADCAST_SOURCES
-    # Documents with the same key are taken together.
     last_range = sized.join(F.broadcast(ends) if few else ends, same_source & (cell == F.col("_cell")))
     keys = last_range.groupBy("source", "_key", "before", "rest").agg(F.sum("_size").alias("size"))
-    end = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("_key"))
-    # A document is taken if at least half of it fits.
-    taken = keys.withColumn("_end", end).where(F.col("_end") - F.col("size") / 2 <= F.col("rest"))
-    last_keys = taken.groupBy(F.col("source").alias("_taken_source")).agg(F.max("_key").alias("_last"))
-    plan = budgets.join(ends.select("_source", "_cell"), same_source, "left").join(last_keys, F.col("source").eqNullSafe(F.col("_taken_source")), "left")
-    # If no document of the last range is taken, all before that range are.
-    last_key = F.coalesce("_last", -F.log(1 - F.col("_cell") / ranges), F.lit(-1.0))
-    return materialize(plan.select("source", "source_size", "target", F.col("epochs").cast("long").alias("epochs"), last_key.alias("last_key")))
+    before = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("_key")) - F.col("size")
+    last = keys.withColumn("before", before).where(reaches(F.col("before"), F.col("size")))
+    last = last.select(F.col("source").alias("_source"), F.col("_key").alias("_last"), (F.col("rest") - F.col("before")).alias("_lacking"))
+    plan = budgets.join(last, same_source, "left")
+    return materialize(plan.select(
+        "source", "source_size", "target", "epochs", F.coalesce("_last", F.lit(-1.0)).alias("last_key"), F.coalesce("_lacking", F.lit(0)).alias("lacking")
+    ))
 
 
 def _planned(docs: DataFrame, seed: int) -> DataFrame:
-    """Rows of ``docs`` (as ``row``) with their size, their source's plan and the times they are taken."""
+    """Rows of ``docs`` (as ``row``) with their size, their source's plan and the words taken of them after its epochs."""
     plan = mixture_plan(docs.select("doc_id", "source", "text"), seed)
     few = plan.count() <= BROADCAST_SOURCES
     plan = plan.select(F.struct("*").alias("plan"))
     held = docs.select("doc_id", "source", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     joined = _sized(held, seed).join(F.broadcast(plan) if few else plan, F.col("source").eqNullSafe(F.col("plan.source")))
-    copies = F.col("plan.epochs") + (F.col("_key") <= F.col("plan.last_key")).cast("long")
-    return joined.select("row", F.col("_size").alias("size"), "plan", copies.alias("copies"))
+    rows = joined.select("row", "_key", F.col("_size").alias("size"), "plan")
+    at_end = F.col("_key") == F.col("plan.last_key")
+    whole = rows.where(~at_end).withColumn("extra", F.when(F.col("_key") < F.col("plan.last_key"), F.col("size")).otherwise(0))
+    # Rows alike in id and text have one key; they give their words one after the other.
+    place = F.row_number().over(Window.partitionBy("plan.source", "_key").orderBy("size")) - 1
+    left = F.col("plan.lacking") - place * F.col("size")
+    return whole.unionByName(rows.where(at_end).withColumn("extra", F.greatest(F.lit(0), F.least("size", left)))).drop("_key")
 
 
 def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """How often the mix takes each row of ``docs``, with the size and target of its source.
+    """How many words the mix takes of each row of ``docs``, with the size and target of its source.
 
-    Documents are taken whole.  A null text has size 0, a null source is a
-    source of its own, and rows alike in id and text are taken together.
+    ``taken`` counts the words of every repetition.  A null text has size 0,
+    and a null source is a source of its own.
     """
-    return _planned(docs, seed).select("row.doc_id", "row.source", "size", "plan.source_size", "plan.target", "copies")
+    taken = F.col("plan.epochs") * F.col("size") + F.col("extra")
+    return _planned(docs, seed).select("row.doc_id", "row.source", "size", "plan.source_size", "plan.target", taken.alias("taken"))
 
 
 def draw_mix(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """The mix itself: each row of ``docs`` as many times as it is taken, with all columns as they are."""
-    taken = _planned(docs, seed).where("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
+    """The mix itself: each row of ``docs`` as many times as it is taken, with all columns as they are.
+
+    Only the last text of a source may be cut, to the words that the mix takes
+    of it.  A text without words is kept once.
+    """
+    whole = F.when(F.col("size") == 0, 1).otherwise(F.col("plan.epochs") + (F.col("extra") == F.col("size")).cast("int")).cast("int")
+    words = F.slice(F.regexp_extract_all("row.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), 0), 1, F.col("extra").cast("int"))
+    cut = F.when((F.col("extra") > 0) & (F.col("extra") < F.col("size")), F.array(F.col("row").withField("text", F.array_join(words, ""))))
+    copies = F.array_repeat("row", whole)
+    return _planned(docs, seed).select(F.explode(F.when(cut.isNull(), copies).otherwise(F.concat(copies, cut))).alias("row")).select("row.*")
