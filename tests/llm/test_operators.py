@@ -72,6 +72,19 @@ def test_credentials_are_placed_and_judged_by_owner(spark, empty):
     assert credentials.scan_credentials(empty).count() == 0
 
 
+def test_credentials_equal_a_plain_search(spark):
+    # Made up credentials and near misses, some texts with tens of thousands.
+    rng = np.random.default_rng(13)
+    pool = ["Token=", "api_key': '", "secret : ", "PASSWORD=", "AKIA", "Q1W2E3R4T5Y6", "0123456789abcdef", "abcdefgh1", "x-y", " ", "\n", "é\U0001f600", "AKIAAKIA", '"', "passwd"]
+    texts = ["".join(rng.choice(pool, rng.integers(1, 60))) for _ in range(300)] + ["token=abcdefgh%d " * 3 % (1, 2, 3)] + ["é token=k9x8w7v6u5 " * 100_000, "AKIA" + "A" * 50_000]
+    patterns = [(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8), ("AKIA[A-Z0-9]+", 0, 16), ("[0-9a-f]+", 0, 32)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in credentials.scan_credentials(docs).select("doc_id", F.transform("spans", lambda s: F.struct(s["start"], s["kind"], s["end"])).alias("spans")).collect()}
+    for i, text in enumerate(texts):
+        want = [(m.start(), kind, m.end()) for kind, (pattern, group, least) in enumerate(patterns) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+        assert got[i] == sorted(want)
+
+
 def test_exact_duplicates_keep_the_largest_id(spark, docs, empty):
     rows, got = docs.collect(), exact_duplicates.exact_duplicates(docs).collect()
     assert len(got) == len(rows)

@@ -8,6 +8,8 @@ values are grouped or shuffled.  A null or empty text has no spans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,25 +29,48 @@ PLACEHOLDER = r"(?i)example|changeme|placeholder|your|dummy|sample|test|xxxx|\.\
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_sums(steps: Column) -> Column:
+    """The sum of all ``steps`` up to each one, after a 0.
+
+    Every step copies the sums so far, so they are made for blocks of the
+    array first: its length to the power of 1.5 is copied, not its square.
+    """
+    start = F.array(F.lit(0))
+    plain = lambda some: F.aggregate(some, start, lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
+    width = F.ceil(F.sqrt(F.size(steps))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(1), F.size(steps), width), lambda i: plain(F.slice(steps, i, width)))
+
+    def joined(blocks: Column) -> Column:
+        before = plain(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        inner = lambda before: F.flatten(F.transform(blocks, lambda b, k: F.transform(F.slice(b, 2, F.size(b) - 1), lambda x: x + F.get(before, k))))
+        return _let(before, lambda before: F.concat(start, inner(before)))
+
+    return F.when(F.size(steps) <= 64, plain(steps)).otherwise(_let(blocks, joined))
+
+
 def _spans(kind: int, pattern: str, group: int) -> Column:
     """All matches in turn, placed by the lengths of the text before and between them (code points)."""
     text = F.col("_text")
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    pairs = F.arrays_zip(gaps.alias("gap"), found.alias("found"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-
-    def step(state: Column, match: Column) -> Column:
-        begin = state["at"] + match["gap"]
-        end = begin + F.length(match["found"])
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), match["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    # The last gap has no match after it.
-    matches = F.slice(pairs, 1, F.size(found))
-    spans = F.aggregate(matches, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
+    matches = F.arrays_zip(gaps.alias("gap"), F.transform(found, F.length).alias("length"), values.alias("value"))
+
+    def placed(matches: Column) -> Column:
+        # The last gap has no match after it.
+        steps = F.transform(F.slice(matches, 1, F.size(matches) - 1), lambda m: m["gap"] + m["length"])
+
+        def span(match: Column, end: Column) -> Column:
+            return F.struct((end - match["length"]).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), match["value"].alias("value"))
+
+        return _let(running_sums(steps), lambda ends: F.zip_with(F.slice(matches, 1, F.size(matches) - 1), F.slice(ends, 2, F.size(matches) - 1), span))
+
+    return F.when(text.rlike(pattern), _let(matches, placed)).otherwise(F.array().cast(_SPANS))
 
 
 def find_credentials(docs: DataFrame) -> DataFrame:
