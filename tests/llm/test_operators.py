@@ -300,5 +300,42 @@ def test_toxicity_holds_out_and_ignores_groups(spark):
     neutral = spark.createDataFrame([(0, "the muslim choir sang", 0), (1, "the christian choir sang", 0), (2, None, 0), (3, "", 0)], table.schema)
     scores = [r.score for r in score(neutral)]
     assert max(scores) < 0.5 and abs(scores[0] - scores[1]) < 0.02 and scores[2] == scores[3]
+    # Plurals are swapped like the words themselves.
+    assert (toxicity.SWAPS["arabs"], toxicity.SWAPS["gays"], toxicity.SWAPS["catholics"], toxicity.SWAPS["lesbians"]) == ("turkishs", "straights", "jews", "heterosexuals")
     free = toxicity.fit([r[1] for r in rows], np.array([r[2] for r in rows], float), fairness=0.0)
     assert abs(free["muslim"] - free.get("christian", 0)) > 5 * abs(weights.get("muslim", 0) - weights.get("christian", 0))
+
+
+def test_toxicity_of_odd_tables(spark):
+    # Made up texts with columns that the operator uses itself, null labels and a text of a million words.
+    texts = [None, "", "fine words " * 500_000, *["you blockhead " + "fine" * (i % 3) for i in range(40)], *[f"fine words {i}" for i in range(160)]]
+    rows = [(None if i == 5 else i, t, "w", 1) for i, t in enumerate(texts)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, word string, toxic int")
+    labels = spark.createDataFrame([(i, int(3 <= i < 43)) for i in range(len(texts))] + [(None, 1), (50, None)], "doc_id long, toxic int")
+    scored = docs.select("doc_id", "text", toxicity.toxicity(F.col("text"), toxicity.train(docs, labels)).alias("score")).collect()
+    assert all((r.score >= 0.5) == ("blockhead" in (r.text or "")) for r in scored)
+    for some, known in ((docs, labels.limit(0)), (docs.limit(0), labels), (docs.limit(0), labels.limit(0))):
+        assert some.where(toxicity.toxicity(F.col("text"), toxicity.train(some, known)) >= 0.5).count() == 0
+
+
+def corpus(spark, folder, rows):
+    """Write made-up documents, of which the labels call those with an insult toxic."""
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.select("doc_id", F.lit(1).alias("quality"), F.coalesce(F.contains("text", F.lit("blockhead")), F.lit(False)).cast("int").alias("toxic")).write.parquet(f"{folder}/labels.parquet")
+    return folder
+
+
+def test_pipeline_packs_clean_single_documents(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    text = lambda: " ".join(f"w{i}" for i in rng.integers(0, 3000, 60))
+    clean = [text() for _ in range(150)]
+    texts = clean + clean[:20] + [t + " more" for t in clean[20:40]] + [text() + " blockhead" for _ in range(60)] + [None, ""]
+    rows = [(i, t, "en", f"s{i % 3}", len(t or "")) for i, t in enumerate(texts)]
+    packed = corpus_pipeline.run(spark, corpus(spark, str(tmp_path / "filled"), rows)).collect()
+    groups = [{i, i + 150} for i in range(40)]
+    placed = {r.doc_id for r in packed if r.window_id is not None}
+    # No toxic text, and one of each text and its copy; the mix may leave texts out, but takes most.
+    assert not placed & set(range(190, 250)) and all(len(placed & g) <= 1 for g in groups)
+    assert len(placed) > 100
+    assert corpus_pipeline.run(spark, corpus(spark, str(tmp_path / "empty"), rows[:0])).count() == 0

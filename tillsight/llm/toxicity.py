@@ -8,8 +8,10 @@ another; the training penalises the squared change of the score between the
 two, so the mention of a group as such cannot make a text toxic.
 
 The model is fitted on at most ``SAMPLE`` labelled texts, chosen by a hash of
-their ids, and has at most ``VOCABULARY`` words, so it fits in one task and in
-a broadcast at any size of the corpus.  All texts are scored as a whole.
+their ids, so it fits in one task and in a broadcast at any size of the
+corpus.  All texts are scored as a whole; a null or empty text gets the score
+of no words.  Without any labelled text nothing is known to be toxic and every
+score is near 0; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -22,13 +24,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.errors import InvalidInputError
 from tillsight.executor import ship_by_value
 
 ship_by_value(__name__)
 
 SAMPLE = 10_000
-VOCABULARY = 50_000
 #: A feature takes part if so many labelled texts hold it and its share differs by so many standard errors.
 LEAST_TEXTS, LEAST_DEVIATION = 4, 5.0
 #: Letters of a word's stem.
@@ -36,6 +36,8 @@ STEM = 4
 RIDGE = 1e-4
 FAIRNESS = 10.0
 STEPS = 300
+#: The model without any labelled text: only an intercept.
+NOTHING_KNOWN = {"": -30.0}
 
 #: Terms that name a group, each with the one that takes its place.
 GROUP_SWAPS = {
@@ -46,7 +48,9 @@ GROUP_SWAPS = {
     "immigrant": "citizen", "immigrants": "citizens", "refugee": "resident", "refugees": "residents",
     "disabled": "able", "deaf": "hearing", "blind": "sighted", "old": "young", "elderly": "youthful",
 }
-SWAPS = GROUP_SWAPS | {b: a for a, b in GROUP_SWAPS.items()}
+#: Both ways, with regular plurals such as "arabs"; forms named above come first.
+PLURAL_SWAPS = {a + "s": b + "s" for a, b in GROUP_SWAPS.items()}
+SWAPS = {b: a for a, b in PLURAL_SWAPS.items()} | PLURAL_SWAPS | {b: a for a, b in GROUP_SWAPS.items()} | GROUP_SWAPS
 
 _find_words = re.compile(r"[^\W_]+").findall
 
@@ -67,7 +71,7 @@ def telling(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray) -> np.ndar
     share = total / len(toxic)
     error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean)) + 1e-12
     deviation = np.where(total >= LEAST_TEXTS, np.abs(bad / n_toxic - (total - bad) / n_clean) / error, 0)
-    order = np.argsort(-deviation, kind="stable")[:VOCABULARY]
+    order = np.argsort(-deviation, kind="stable")
     return order[deviation[order] >= LEAST_DEVIATION]
 
 
@@ -120,9 +124,7 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     # Repeated rows of a document teach once.
     once = texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
     fitted = once.groupBy(F.lit("all").alias("sample")).applyInPandas(_fit_group, "word string, weight double").collect()
-    if not fitted:
-        raise InvalidInputError("no labelled text to learn toxicity from")
-    return {r["word"]: r["weight"] for r in fitted}
+    return {r["word"]: r["weight"] for r in fitted} or NOTHING_KNOWN
 
 
 def toxicity(text: Column, weights: dict[str, float]) -> Column:
