@@ -2,7 +2,8 @@
 
 Toxic documents go, then exact copies, then near copies; the rest is mixed to
 the sources' target weights and packed.  Every stage reads what the one before
-it wrote.
+it wrote.  Documents with null or empty texts pass the filters (as one document,
+since they are equal) and fill no window; empty tables give no rows.
 """
 
 from __future__ import annotations
