@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import calendar_season
+from tillsight.operators.skew import attach
+from tillsight.session import materialize
 
 
 def round_cents(x: Column) -> Column:
@@ -208,30 +210,54 @@ def behavior_features(tx: DataFrame) -> DataFrame:
     )
 
 
+def customer_medians(tx: DataFrame) -> DataFrame:
+    """``median`` amount per customer (the mean of the two middle ones for an even count), exact.
+
+    Amounts are counted per customer and value, and those counts added up over
+    ranges about 1.6% wide.  The ranges tell where the middle lies, so only the
+    values of that range are put in order: no task orders all amounts of a
+    customer, however many it has.
+    """
+    amount = F.col("amount").cast("double")
+    counts = materialize(tx.groupBy("customer_id", amount.alias("amount")).agg(F.count(F.lit(1)).alias("n")))
+    sized = counts.withColumn("range", F.when(F.col("amount") > 0, F.floor(F.log("amount") * 64)).otherwise(F.lit(-(1 << 40)) + F.floor("amount")))
+    ranges = sized.groupBy("customer_id", "range").agg(F.sum("n").alias("held"))
+    in_order = Window.partitionBy("customer_id").orderBy("range")
+    total = F.sum("held").over(Window.partitionBy("customer_id"))
+    # Ranks of the two middle amounts, from 0, and of the first amount in the range.
+    ranked = ranges.select(
+        "customer_id", "range", "held", (F.sum("held").over(in_order) - F.col("held")).alias("first"),
+        F.floor((total - 1) / 2).alias("low"), F.floor(total / 2).alias("high"),
+    )
+    middle = ranked.where("first <= high and first + held > low").drop("held")
+    inside = Window.partitionBy("customer_id", "range").orderBy("amount")
+    placed = sized.join(middle, ["customer_id", "range"]).withColumn("end", F.col("first") + F.sum("n").over(inside))
+    at = lambda rank: F.max(F.when((F.col("end") - F.col("n") <= F.col(rank)) & (F.col("end") > F.col(rank)), F.col("amount")))
+    return placed.groupBy("customer_id").agg(((at("low") + at("high")) / 2).alias("median"))
+
+
 def training_features(enriched: DataFrame) -> DataFrame:
     """Per-transaction model rows: label = amount above the customer's median amount,
     rows of the same (customer, category), days to the latest date of the input, amount.
 
-    Medians and counts are aggregated per key and joined back (adaptive
-    execution splits a hot customer's join partition); the latest date is a
-    one-row aggregate.
+    What a row needs to know of its customer, the median and the rows per
+    category, is one record per customer; customers with very many rows get
+    theirs by broadcast.
     """
-    medians = enriched.groupBy("customer_id").agg(F.median(F.col("amount").cast("double")).alias("_median"))
-    cat_counts = enriched.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("cat_count"))
-    latest = enriched.agg(F.max("transaction_date").alias("_latest"))
-    rows = (
-        enriched.select("transaction_id", "customer_id", "category", "transaction_date", F.col("amount").cast("double").alias("amount"))
-        .join(medians, "customer_id")
-        .join(cat_counts, ["customer_id", "category"])
-        .crossJoin(F.broadcast(latest))
-    )
-    return rows.select(
+    columns = ["transaction_id", "customer_id", "category", "transaction_date", F.col("amount").cast("double").alias("amount")]
+    rows = materialize(enriched.select(*columns))
+    per_category = rows.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_category.groupBy("customer_id").agg(F.sum("n").alias("rows"), F.map_from_entries(F.collect_list(F.struct("category", "n"))).alias("per_category"))
+    customers = materialize(counts.join(customer_medians(rows), "customer_id"))
+    latest = rows.agg(F.max("transaction_date").alias("_latest"))
+    served = attach(rows, customers, "customer_id", "rows", ["median", "per_category"], F.concat(F.lit("row "), "transaction_id"))
+    return served.crossJoin(F.broadcast(latest)).select(
         "transaction_id",
         "customer_id",
         "amount",
-        "cat_count",
+        F.element_at("per_category", F.col("category")).alias("cat_count"),
         F.datediff("_latest", "transaction_date").cast("int").alias("recency_days"),
-        F.when(F.col("amount") > F.col("_median"), 1).otherwise(0).alias("label"),
+        F.when(F.col("amount") > F.col("median"), 1).otherwise(0).alias("label"),
     )
 
 

@@ -12,8 +12,10 @@ from tillsight.functions.numbers import amount_band, format_currency
 from tillsight.functions.dates import age_years
 from tillsight.operators import analytics as A
 from tillsight.operators.features import customer_features
+from tillsight.operators.skew import attach
 from tillsight.plans.common import AS_OF, all_ctes, campaign_log, clean_cust, clean_cust_cte, clean_tx, clean_tx_cte, raw_customers, raw_purchases, snapshot
 from tillsight.schemas import MONEY
+from tillsight.session import materialize
 
 CTE = "WITH " + clean_tx_cte() + ",\n" + clean_cust_cte()
 
@@ -183,6 +185,18 @@ SELECT c.*, s.segment_name FROM clean_cust c LEFT JOIN segment_snapshot s ON c.c
 """
 
 
+def _with_customer(tx: DataFrame, customers: DataFrame, landed: DataFrame, values: list[str], all_rows: bool = False) -> DataFrame:
+    """Transactions of the ``customers`` (one row each) with their ``values``; ``all_rows`` keeps those of others too.
+
+    Landed lines per customer tell which ones are too large for one task.
+    """
+    lines = landed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_lines"))
+    known = materialize(customers.join(lines, "customer_id").withColumn("_known", F.lit(True)))
+    spread = F.concat(F.lit("row "), F.coalesce("transaction_id", F.lit("")))
+    joined = attach(tx, known, "customer_id", "_lines", [*values, "_known"], spread)
+    return (joined if all_rows else joined.where("_known")).drop("_known")
+
+
 def enriched_transactions(spark: SparkSession, data_dir: str, start: dt.date | None, end: dt.date | None) -> DataFrame:
     """Clean transactions of known customers with names and stored segment, optionally in [start, end]."""
     tx = clean_tx(spark, data_dir)
@@ -190,7 +204,7 @@ def enriched_transactions(spark: SparkSession, data_dir: str, start: dt.date | N
         tx = tx.where(F.col("transaction_date").between(F.lit(start), F.lit(end)))
     names = clean_cust(spark, data_dir).select("customer_id", "first_name", "last_name")
     seg = snapshot(spark, data_dir).select("customer_id", "segment_name")
-    return tx.join(names, "customer_id").join(seg, "customer_id", "left").select(
+    return _with_customer(tx, names.join(seg, "customer_id", "left"), raw_purchases(spark, data_dir), ["first_name", "last_name", "segment_name"]).select(
         "transaction_id", "customer_id", "transaction_date", "amount", "category", "subcategory", "merchant",
         "payment_method", "first_name", "last_name", "segment_name",
     )
@@ -363,9 +377,8 @@ def filtered_transactions(spark: SparkSession, data_dir: str, start=None, end=No
     if categories:
         tx = tx.where(F.col("category").isin(list(categories)))
     seg = snapshot(spark, data_dir).select("customer_id", "segment_name")
-    if segments:
-        return tx.join(seg.where(F.col("segment_name").isin(list(segments))), "customer_id")
-    return tx.join(seg, "customer_id", "left")
+    chosen = seg.where(F.col("segment_name").isin(list(segments))) if segments else seg
+    return _with_customer(tx, chosen, raw_purchases(spark, data_dir), ["segment_name"], all_rows=not segments)
 
 
 def filter_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
