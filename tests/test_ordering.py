@@ -1,7 +1,9 @@
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tillsight.errors import InvalidInputError
@@ -38,6 +40,18 @@ def test_prefix_stops_at_first_overflow(spark):
     assert [r["id"] for r in out] == ["a"]
 
 
+def test_both_ways_to_spend_a_budget_agree(spark):
+    rnd = random.Random(6)
+    rows = [(f"id{i:05d}", rnd.choice([0.5, 0.7, None, 1.0]), Decimal(rnd.randint(200, 900)) / 100) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id string, p double, cost decimal(18,2)").repartition(6)
+    keys = [SortKey("p", True), SortKey("id")]
+    for budget in (1, 2, 333, 5000, 40_000):
+        one_pass = budget_prefix(df, keys, "cost", budget, "run", least_cost=2.0)
+        assert Counter(map(tuple, one_pass.collect())) == Counter(map(tuple, budget_prefix(df, keys, "cost", budget, "run").collect()))
+    with pytest.raises(SparkRuntimeException):
+        budget_prefix(df, keys, "cost", 333, "run", least_cost=2.5).collect()
+
+
 def test_negative_cost_is_rejected(spark):
     df = spark.createDataFrame([("a", 1.0, -1)], "id string, p double, cost int")
     with pytest.raises(InvalidInputError):

@@ -42,6 +42,8 @@ STANDARD_RULES = (
     CampaignRule("seasonal_promotion", 10, 60, 30, 0.5, 0.4, "Seasonal savings for {name} customer!"),
 )
 RULES_BY_TYPE = {r.campaign_type: r for r in STANDARD_RULES}
+#: No campaign of the standard rules costs less.
+LEAST_COST = min(r.min_purchase * r.discount_pct / 100 for r in STANDARD_RULES)
 OTHER_BASE_EFFECTIVENESS = 0.5
 
 
@@ -141,8 +143,13 @@ def segment_campaigns(campaigns: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def optimize_portfolio(campaigns: DataFrame, budget: float = 10000, rows_per_range: int = 250_000) -> DataFrame:
-    """Campaigns by descending expected return (pct x priority), then id, up to the first budget overflow."""
+def optimize_portfolio(
+    campaigns: DataFrame, budget: float = 10000, rows_per_range: int = 250_000, least_cost: float | None = LEAST_COST
+) -> DataFrame:
+    """Campaigns by descending expected return (pct x priority), then id, up to the first budget overflow.
+
+    Set ``least_cost`` to None for campaigns that may cost less than those of the standard rules.
+    """
     c = campaigns.withColumns(
         {
             "expected_roi": F.col("discount_pct") * F.col("priority_score"),
@@ -150,7 +157,7 @@ def optimize_portfolio(campaigns: DataFrame, budget: float = 10000, rows_per_ran
         }
     )
     keys = [SortKey("expected_roi", descending=True), SortKey("campaign_id")]
-    return budget_prefix(c, keys, "campaign_cost", budget, "cumulative_cost", rows_per_range).withColumn(
+    return budget_prefix(c, keys, "campaign_cost", budget, "cumulative_cost", rows_per_range, least_cost).withColumn(
         "cumulative_cost", F.col("cumulative_cost").cast(COST)
     )
 
@@ -315,10 +322,12 @@ def cap_campaigns(campaigns: DataFrame, max_campaigns: int = 1000) -> DataFrame:
     return top.select(rank.alias("rank"), "campaign_id", "customer_id", "campaign_type", "priority_score")
 
 
-def spend_within_budget(campaigns: DataFrame, budget: float = 5000, rows_per_range: int = 250_000) -> DataFrame:
-    """Campaigns by priority (then id) while the running discount total stays within budget."""
+def spend_within_budget(
+    campaigns: DataFrame, budget: float = 5000, rows_per_range: int = 250_000, least_cost: float | None = LEAST_COST
+) -> DataFrame:
+    """Campaigns by priority (then id) while the running discount total stays within budget; ``least_cost`` as above."""
     keys = [SortKey("priority_score", descending=True), SortKey("campaign_id")]
-    out = budget_prefix(campaigns, keys, "discount_amount", budget, "running_total", rows_per_range)
+    out = budget_prefix(campaigns, keys, "discount_amount", budget, "running_total", rows_per_range, least_cost)
     return out.withColumn("running_total", F.col("running_total").cast(MONEY))
 
 

@@ -64,6 +64,20 @@ def global_row_number(df: DataFrame, keys: list[SortKey], out: str = "rank", row
     return running_total(with_one, keys, "_one", out, rows_per_range, materialized=materialized).drop("_one")
 
 
+#: A budget that holds at most so many rows is spent on the first rows of one sort.
+TOP_ROWS = 10_000
+
+
+def _first_within(df: DataFrame, keys: list[SortKey], cost: str, budget, running: str, least_cost) -> DataFrame:
+    """``budget_prefix`` among the first rows, as many as the budget can hold at ``least_cost`` each."""
+    wrong = F.raise_error(F.lit(f"{cost} must be at least {least_cost} for this budgeted selection")).cast(df.schema[cost].dataType)
+    checked = df.withColumn(cost, F.when(F.col(cost) >= F.lit(least_cost), F.col(cost)).otherwise(wrong))
+    in_order = [k.order() for k in keys]
+    top = checked.orderBy(*in_order).limit(int(budget // least_cost) + 1)
+    spent = top.withColumn(running, F.sum(cost).over(Window.orderBy(*in_order).rowsBetween(Window.unboundedPreceding, 0)))
+    return spent.where(F.col(running) <= F.lit(budget))
+
+
 def budget_prefix(
     df: DataFrame,
     keys: list[SortKey],
@@ -71,6 +85,7 @@ def budget_prefix(
     budget,
     running: str = "running_total",
     rows_per_range: int = 250_000,
+    least_cost: float | None = None,
 ) -> DataFrame:
     """Rows in ``keys`` order up to, not including, the first whose running cost exceeds ``budget``.
 
@@ -79,9 +94,13 @@ def budget_prefix(
     exactly the rows whose running total is within budget.  Negative or
     null costs are rejected.
 
-    Costs are first summed per value of the first key.  They tell at which
-    value the budget ends, and no row after that value is stored or ordered.
+    Where no row costs less than ``least_cost``, few rows can fit, and one pass
+    over ``df`` finds them; a cheaper row is an error.  Otherwise costs are
+    first summed per value of the first key.  They tell at which value the
+    budget ends, and no row after that value is stored or ordered.
     """
+    if least_cost and budget // least_cost < TOP_ROWS:
+        return _first_within(df, keys, cost, budget, running, least_cost)
     first = keys[0]
     bad = F.count_if(F.col(cost).isNull() | (F.col(cost) < 0))
     levels = materialize(df.groupBy(first.column).agg(F.sum(cost).alias("_cost"), bad.alias("_bad")))
