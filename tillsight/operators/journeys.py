@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import safe_divide
 from tillsight.operators.cleaning import CUSTOMER_COLUMNS, clean_customer_values
+from tillsight.operators.ordering import SortKey, global_row_number
+from tillsight.operators.skew import attach
 from tillsight.schemas import MONEY, REQUIRED_CUSTOMER_COLUMNS
+from tillsight.session import materialize
 from tillsight.sources.tables import require_columns
 from tillsight.streaming.events import purchase_amount
 
@@ -68,6 +71,41 @@ def attribute_purchases(campaigns: DataFrame, tx: DataFrame, days: int = 30) ->
     )
 
 
+#: Kinds of interactions, in the order of those at the same moment.
+INTERACTIONS = ("registration", "campaign", "purchase", "event")
+
+
+def customer_timeline(customers: DataFrame, campaigns: DataFrame, tx: DataFrame, events: DataFrame) -> DataFrame:
+    """Every interaction of each customer, numbered in order of time, then kind, then source id.
+
+    ``campaigns`` has one row per id, ``events`` one per line.  Rows are
+    numbered over the whole table and each customer's first number is taken
+    off, so no task orders all interactions of a busy customer.
+    """
+    none = F.lit(None)
+
+    def rows(table: DataFrame, kind: str, at: str, source: str, detail: Column = none, amount: Column = none) -> DataFrame:
+        return table.where(F.col(at).isNotNull()).select(
+            "customer_id", F.col(at).cast("timestamp").alias("happened_at"), F.lit(INTERACTIONS.index(kind)).alias("_kind"),
+            F.col(source).cast("string").alias("source_id"), detail.cast("string").alias("detail"), amount.cast(MONEY).alias("amount"),
+        )
+
+    together = (
+        rows(customers, "registration", "registration_date", "customer_id")
+        .unionByName(rows(campaigns, "campaign", "created_date", "campaign_id", F.col("campaign_type")))
+        .unionByName(rows(tx, "purchase", "transaction_date", "transaction_id", F.col("merchant"), F.col("amount")))
+        .unionByName(rows(events, "event", "event_time", "offset", F.col("event_type")))
+    )
+    keys = [SortKey(c) for c in ("customer_id", "happened_at", "_kind", "source_id")]
+    numbered = materialize(global_row_number(together, keys, "_n"))
+    firsts = materialize(numbered.groupBy("customer_id").agg(F.min("_n").alias("first"), F.count(F.lit(1)).alias("held")))
+    placed = attach(numbered, firsts, "customer_id", "held", ["first"], F.concat(F.lit("row "), F.col("_n").cast("string")))
+    return placed.select(
+        "customer_id", (F.col("_n") - F.col("first") + 1).cast("long").alias("seq"), "happened_at",
+        F.get(F.array(*map(F.lit, INTERACTIONS)), F.col("_kind")).alias("kind"), "source_id", "detail", "amount",
+    )
+
+
 def purchase_funnel(events: DataFrame, segments: DataFrame) -> DataFrame:
     """Customers per segment that viewed a product, then filled the cart, then bought.
 

@@ -1,12 +1,13 @@
-"""Jobs that follow customers over time: profile history, campaign attribution, purchase funnel."""
+"""Jobs that follow customers over time: profile history, time line, campaign attribution, test results, purchase funnel."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators import experiments as X
 from tillsight.operators import journeys as J
-from tillsight.plans.common import campaign_log, clean_cust_cte, clean_tx, clean_tx_cte, raw_customers, snapshot
+from tillsight.plans.common import campaign_log, clean_cust, clean_cust_cte, clean_tx, clean_tx_cte, raw_customers, snapshot
 from tillsight.plans.streams import EVENTS_CTE
 from tillsight.sources.tables import read_table
 from tillsight.streaming.events import parse_events
@@ -30,9 +31,49 @@ WINDOW w AS (PARTITION BY customer_id ORDER BY batch_file, line_no)
 """
 
 
+def _distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the event feed, each text once with its first offset."""
+    return read_table(spark, data_dir, "event_lines").groupBy("line").agg(F.min("offset").alias("offset"))
+
+
+def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's registration, campaigns, purchases and online events in one numbered time line."""
+    campaigns = campaign_log(spark, data_dir).dropDuplicates(["campaign_id"])
+    return J.customer_timeline(clean_cust(spark, data_dir), campaigns, clean_tx(spark, data_dir), parse_events(_distinct_lines(spark, data_dir)))
+
+
+DISTINCT_EVENTS_CTE = EVENTS_CTE.replace("FROM event_lines", 'FROM (SELECT line, min("offset") AS "offset" FROM event_lines GROUP BY line)')
+
+CUSTOMER_TIMELINE_SQL = DISTINCT_EVENTS_CTE + ",\n" + clean_tx_cte() + ",\n" + clean_cust_cte() + """
+, t AS (
+  SELECT customer_id, registration_date::TIMESTAMP AS happened_at, 0 AS k, 'registration' AS kind, customer_id AS source_id, NULL AS detail, NULL AS amount
+  FROM clean_cust WHERE registration_date IS NOT NULL
+  UNION ALL SELECT DISTINCT customer_id, created_date::TIMESTAMP, 1, 'campaign', campaign_id, campaign_type, NULL FROM campaign_log
+  UNION ALL SELECT customer_id, transaction_date::TIMESTAMP, 2, 'purchase', transaction_id, merchant, amount FROM clean_tx
+  UNION ALL SELECT customer_id, event_time, 3, 'event', "offset"::VARCHAR, event_type, NULL FROM ev
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY happened_at, k, source_id) AS seq, happened_at, kind, source_id, detail,
+       CAST(amount AS DECIMAL(18,2)) AS amount
+FROM t
+"""
+
+
+def _sent_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_log(spark, data_dir).where("status is null or lower(status) != 'draft'").dropDuplicates(["campaign_id"])
+
+
+def ab_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion and revenue per segment and test variant, with the lift over the control and its p value.
+
+    The log holds no test groups, so campaigns take turns in each segment.
+    """
+    segments = snapshot(spark, data_dir).select("customer_id", "segment_name")
+    return X.evaluate_test(X.assign_variants(_sent_campaigns(spark, data_dir).join(segments, "customer_id", "left")), clean_tx(spark, data_dir))
+
+
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """What campaigns brought in: each purchase is credited to the customer's latest campaign of the 30 days before."""
-    sent = campaign_log(spark, data_dir).where("status is null or lower(status) != 'draft'").dropDuplicates(["campaign_id"])
+    sent = _sent_campaigns(spark, data_dir)
     return J.attribute_purchases(sent.withColumn("campaign_type", F.lower("campaign_type")), clean_tx(spark, data_dir))
 
 
@@ -53,11 +94,10 @@ FROM types t LEFT JOIN credited c ON t.campaign_type IS NOT DISTINCT FROM c.camp
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per stored segment on their way from a product view to a purchase; repeated lines count once."""
-    lines = read_table(spark, data_dir, "event_lines").groupBy("line").agg(F.min("offset").alias("offset"))
-    return J.purchase_funnel(parse_events(lines), snapshot(spark, data_dir))
+    return J.purchase_funnel(parse_events(_distinct_lines(spark, data_dir)), snapshot(spark, data_dir))
 
 
-PURCHASE_FUNNEL_SQL = EVENTS_CTE.replace("FROM event_lines", 'FROM (SELECT line, min("offset") AS "offset" FROM event_lines GROUP BY line)') + """
+PURCHASE_FUNNEL_SQL = DISTINCT_EVENTS_CTE + """
 , steps AS (
   SELECT e.customer_id, bool_or(e.event_type = 'product_view') AS viewed,
          bool_or(e.event_type = 'add_to_cart' AND e.event_time > v.t) AS carted

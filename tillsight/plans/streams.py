@@ -11,6 +11,8 @@ from tillsight.session import store_dir
 from tillsight.sources.tables import read_table, stream_table
 from tillsight.streaming import alerts as AL
 from tillsight.streaming import events as EV
+from tillsight.streaming.carts import cart_reminders as cart_reminder_stream
+from tillsight.streaming.sinks import run_available
 
 
 def _store(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -68,6 +70,14 @@ def failure_streaks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return AL.stream_failure_streaks(stream_table(spark, data_dir, "health_checks"), f"{base}/out", f"{base}/_checkpoint")
 
 
+def cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reminders of carts left for a day, from the event feed as a stream; each goes out once."""
+    base = _store(spark, "cart_reminders", data_dir)
+    due = cart_reminder_stream(EV.parse_events(stream_table(spark, data_dir, "event_lines")))
+    run_available(due.writeStream.format("parquet").option("path", f"{base}/out").outputMode("append"), f"{base}/_checkpoint")
+    return spark.read.schema(due.schema).parquet(f"{base}/out")
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the event results (DuckDB JSON functions).
 
