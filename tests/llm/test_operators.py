@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +152,19 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert len(got) == 150 and vector_search.nearest(table.limit(0), table).count() == 0
 
 
+def test_vector_queries_are_sent_once_for_all_cells():
+    vectors = np.random.default_rng(3).normal(size=(2000, 8))
+    index = vector_search.Index(vectors, 20)
+    cells = index.cells(vectors)
+    index.occupied, index.sizes = np.unique(cells, return_counts=True)
+    queries = pd.DataFrame({"key": [str(i) for i in range(300)], "vector": list(vectors[:300])})
+    sent = pd.concat(vector_search._probe(index, 1200)(iter([queries])))
+    assert list(sent["key"]) == list(queries["key"])
+    # The cells within reach hold as many vectors as asked for, and no cell more than needed.
+    within = index.to_cells(vectors[:300], cells) <= sent["reach"].to_numpy()[:, None] + vector_search.SLACK
+    assert (within.sum(axis=1) >= 1200).all() and (within.sum(axis=1) < 1200 + index.sizes.max()).all()
+
+
 def test_formatted_conversations_read_back(spark):
     # Made up turns, some with control strings or in an order that is not allowed.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "a\\[INST]\\\\ <<SYS>>"), (2, 0, "assistant", None), (2, 1, None, "x"), (2, 2, "<<ROLE>>t", "y\\"), (None, 0, "user", "z")]
