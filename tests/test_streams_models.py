@@ -174,6 +174,23 @@ def test_cross_validation_picks_and_trains_the_best_setting(spark):
     assert [len(grid) for _, grid in M.search_grids(["amount"]).values()] == [4, 2]
 
 
+def test_trees_read_a_table_that_does_not_grow_with_copies(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.random() * 100, rnd.randint(1, 5), rnd.randint(0, 300)) for _ in range(1500)]
+    rows = [(a, b, c, float(a + 5 * b > 60)) for a, b, c in rows]
+    once, often = (spark.createDataFrame(rows * n, "amount double, cat_count long, recency_days int, label double") for n in (1, 6))
+    ranges = M.feature_ranges(once, M.PURCHASE_FEATURES)
+    assert [len(splits) - 1 for splits in ranges.getSplitsArray()] == [32, 5, 32]
+    small, large = (M.count_alike(ranges, df).cache() for df in (once, often))
+    assert small.count() == large.count() and large.agg(F.sum("weight")).first()[0] == 6 * len(rows)
+    # A leaf must hold four rows, not four counted ones.
+    forest = M.forest_pipeline(M.PURCHASE_FEATURES, trees=1, depth=10, min_leaf=4).getStages()[-1].setBootstrap(False)
+    nodes = [M._fit_trees(forest, ranges, df).stages[-1].totalNumNodes for df in (small, large)]
+    assert nodes[1] > nodes[0]
+    model = M.fit(M.gbt_pipeline(M.PURCHASE_FEATURES, 3), often)
+    assert M.score(model, once).where("predicted = label").count() > 0.9 * len(rows)
+
+
 def test_spend_forecast_ranks_customers_and_does_not_know_its_answer(spark):
     from tillsight.operators.forecast import forecast_spend
 
