@@ -80,3 +80,17 @@ def test_left_carts_are_reminded_of_once(spark, tmp_path):
     end = max(at for c, kind, at in events if kind != "search")
     assert len(got) == len(set(got)) and set(got) <= left
     assert {r for r in left if r[2] <= end - dt.timedelta(hours=2)} <= set(got) and len(got) > 20
+
+
+def test_a_cart_is_followed_up_to_exactly_a_day_later(spark, tmp_path):
+    cart, moment = dt.datetime(2024, 12, 1), dt.timedelta(microseconds=1)
+    rows = [("at a day", "add_to_cart", cart), ("at a day", "purchase", cart + DAY)]
+    rows += [("too late", "add_to_cart", cart), ("too late", "purchase", cart + DAY + moment)]
+    rows += [("same time", "purchase", cart), ("same time", "add_to_cart", cart), ("clock", "purchase", cart + 5 * DAY)]
+    schema = "customer_id string, event_type string, event_time timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "in"))
+    due = cart_reminders(spark.readStream.schema(schema).parquet(str(tmp_path / "in")))
+    # State per customer is kept and merged by Spark itself, not by a Python call for each customer.
+    assert "InPandas" not in due._jdf.queryExecution().analyzed().toString()
+    run_available(due.writeStream.format("parquet").option("path", str(tmp_path / "out")), str(tmp_path / "checkpoint"))
+    assert {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {(c, cart, cart + DAY) for c in ("too late", "same time")}

@@ -1,61 +1,29 @@
 """Remind customers of carts they left, as a stream over the event feed.
 
 A cart is left when its customer neither adds to it nor buys within a day.
-Each customer's state holds the carts still waiting for that and the events of
-the last hour, which a late one may follow.  A timer in event time fires when
-a cart's day is over for certain, so a reminder goes out once.
+Events of a customer that follow each other within a day form a session, so
+only the last event of a session can be a left cart.  A session closes when
+event time has passed its day for certain, so a reminder goes out once.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tillsight.executor import ship_by_value
-
-ship_by_value(__name__)
 
 LATENESS = "1 hour"
-DAY = 24 * 3600 * 1_000_000
-
-
-def still_waiting(carts: set[int], events: list[int]) -> list[int]:
-    """The carts, by time, that no event follows within a day; ``events`` is in order."""
-    follows = lambda cart: (at := bisect_right(events, cart)) < len(events) and events[at] <= cart + DAY
-    return sorted(cart for cart in carts if not follows(cart))
-
-
-def _remind(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    waiting, recent = map(list, state.get) if state.exists else ([], [])
-    if not state.hasTimedOut:
-        new = pd.concat(list(batches), ignore_index=True)
-        recent = sorted({*recent, *waiting, *new["at"].tolist()})
-        waiting = still_waiting({*waiting, *new["at"][new["is_cart"]].tolist()}, recent)
-    now = state.getCurrentWatermarkMs() * 1000
-    due, waiting = [c for c in waiting if c + DAY <= now], [c for c in waiting if c + DAY > now]
-    recent = [t for t in recent if t > now]
-    if waiting or recent:
-        state.update((waiting, recent))
-        # Without a cart the timer only clears the state.
-        state.setTimeoutTimestamp((waiting[0] + DAY if waiting else recent[-1]) // 1000 + 1)
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame({"customer_id": [key[0]] * len(due), "at": due}).astype({"customer_id": object, "at": "int64"})
+#: An event exactly a day after the last one still belongs to its session.
+GAP = "1 day"
 
 
 def cart_reminders(events: DataFrame) -> DataFrame:
     """``customer_id``, ``cart_time`` and ``remind_at`` of every left cart of a stream of parsed events.
 
-    Events more than an hour late are ignored.
+    Events may arrive an hour late; a later one counts only while its session is open.
     """
     telling = events.where(F.col("event_type").isin("add_to_cart", "purchase")).withWatermark("event_time", LATENESS)
-    timed = telling.select("customer_id", "event_time", F.unix_micros("event_time").alias("at"), (F.col("event_type") == "add_to_cart").alias("is_cart"))
-    due = timed.groupBy("customer_id").applyInPandasWithState(
-        _remind, "customer_id string, at long", "waiting array<long>, recent array<long>", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return due.select("customer_id", F.timestamp_micros("at").alias("cart_time"), F.timestamp_micros(F.col("at") + DAY).alias("remind_at"))
+    # Of events at the same time, the cart comes last.
+    last = F.max(F.struct(F.unix_micros("event_time").alias("at"), (F.col("event_type") == "add_to_cart").alias("is_cart"))).alias("last")
+    left = telling.groupBy("customer_id", F.session_window("event_time", GAP)).agg(last).where("last.is_cart")
+    cart_time = F.timestamp_micros("last.at")
+    return left.select("customer_id", cart_time.alias("cart_time"), (cart_time + F.expr("INTERVAL '24' HOUR")).alias("remind_at"))
